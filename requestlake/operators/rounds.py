@@ -126,13 +126,24 @@ def lake_records(
     return type_records(landed.join(files, "file_id", "left_semi"))
 
 
+def tag_rounds(records: DataFrame, files: DataFrame, files_bound: int) -> DataFrame:
+    """Records of ``files`` (file_id, load_month, pulled_at) with their round: ``round_month`` and ``round_at``.
+
+    A round is defined by its files, so a record belongs to its file's month
+    and pull time even when its own load_month or pulled_at text says otherwise.
+    """
+    tags = files.select(
+        "file_id", F.col("load_month").alias("round_month"), F.col("pulled_at").alias("round_at")
+    )
+    return records.join(bounded_broadcast(tags, files_bound), "file_id", "inner")
+
+
 def round_records(extract_files: DataFrame, landed: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    """Typed records of every passing round (not only the latest), tagged with the round's pulled_at."""
+    """Typed records of every passing round (not only the latest), tagged with ``round_month`` and ``round_at``."""
     ok = extract_files.where(F.col("http_status") == 200).select("file_id", "load_month", "pulled_at")
     passing = pull_rounds(extract_files, landed, as_of).where("passes").select("load_month", "pulled_at")
-    files = ok.join(passing, ["load_month", "pulled_at"], "left_semi").select("file_id")
-    files = bounded_broadcast(files, extract_files.count())
-    return type_records(landed.join(files, "file_id", "left_semi"))
+    files = ok.join(passing, ["load_month", "pulled_at"], "left_semi")
+    return tag_rounds(type_records(landed), files, extract_files.count())
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

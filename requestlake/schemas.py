@@ -216,3 +216,36 @@ ANNUAL_REPORT_NAMES = [
     "closed_requests",
     "avg_resolution_hours",
 ]
+
+INCIDENT_SCHEMA = T.StructType(
+    [
+        *STAGING_SCHEMA.fields,
+        T.StructField("is_public_view", T.StringType()),
+        T.StructField("building_management_program", T.StringType()),
+        T.StructField("multiple_tickets_count", T.LongType()),
+    ]
+)
+MONTHLY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_month", T.DateType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("agency", T.StringType()),
+        T.StructField("problem", T.StringType()),
+        T.StructField("is_public_view", T.StringType()),
+        T.StructField("total_requests", T.LongType()),
+        T.StructField("closed_requests", T.LongType()),
+        T.StructField("closure_rate_pct", T.DoubleType()),
+        T.StructField("avg_resolution_hours", T.DoubleType()),
+    ]
+)
+ANNUAL_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_year", T.LongType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("agency", T.StringType()),
+        T.StructField("problem", T.StringType()),
+        T.StructField("total_requests", T.LongType()),
+        T.StructField("closed_requests", T.LongType()),
+        T.StructField("avg_resolution_hours", T.DoubleType()),
+    ]
+)

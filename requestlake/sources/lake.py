@@ -33,8 +33,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return back.select(*df.columns)
 
 
+# Storage partition of the lake: the month of the round a record was published with.
+LAKE_PARTITION = "lake_month"
+
+
 def replace_months(
-    df: DataFrame, path: str, empty_months: list[str] | None = None, partition_column: str = "load_month"
+    df: DataFrame, path: str, empty_months: list[str] | None = None, partition_column: str = LAKE_PARTITION
 ) -> None:
     """Replace the month partitions present in ``df``; other months stay untouched.
 
@@ -59,7 +63,16 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType = TYPED_SCHEM
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored_schema(schema: T.StructType = TYPED_SCHEMA) -> T.StructType:
+    """Typed schema plus the round's pull time and the month partition, as stored in the lake."""
+    return T.StructType(
+        [*schema.fields, T.StructField("round_at", T.TimestampNTZType()), T.StructField(LAKE_PARTITION, T.StringType())]
+    )
+
+
 def month_partitions(spark: SparkSession, path: str) -> DataFrame:
     """Rows per stored month, with the pulled_at of the round stored there."""
-    lake = read_lake(spark, path)
-    return lake.groupBy("load_month").agg(F.max("pulled_at").alias("pulled_at"), F.count(F.lit(1)).alias("rows"))
+    lake = spark.read.schema(stored_schema()).parquet(path)
+    return lake.groupBy(F.col(LAKE_PARTITION).alias("load_month")).agg(
+        F.max("round_at").alias("pulled_at"), F.count(F.lit(1)).alias("rows")
+    )
