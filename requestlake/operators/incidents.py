@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from requestlake.schemas import ENRICHED_NAMES, INCIDENT_KEY
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _asc_nulls_last(c: str) -> list[Column]:
@@ -37,7 +38,7 @@ def keep_order(c_closed: str = "closed_date") -> list[Column]:
     closed = F.col(c_closed)
     return [
         closed.isNull().alias("o0"),
-        (-(closed - _EPOCH)).alias("o1"),
+        (-(closed - _epoch())).alias("o1"),
         *[e.alias(f"o{2 + i}") for i, e in enumerate(
             _asc_nulls_last("ticket_id") + _asc_nulls_last("is_public_view") + _asc_nulls_last("building_management_program")
         )],
