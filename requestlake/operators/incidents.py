@@ -45,20 +45,51 @@ def keep_order(c_closed: str = "closed_date") -> list[Column]:
     ]
 
 
+# Columns compared right after the sort fields when rows tie on them.  Every
+# other varying column comes later, so a dedup that carries only the sort
+# fields, these columns and key columns picks a row that agrees with the full
+# table on all of them.
+TIE_COLUMNS = ["status", "borough", "due_date", "location"]
+
+# Columns the performance reports and profiles read from incidents.
+REPORT_COLUMNS = [
+    "ticket_id",
+    "created_date",
+    "closed_date",
+    "due_date",
+    "agency",
+    "problem",
+    "incident_address",
+    "status",
+    "borough",
+    "location",
+    "is_public_view",
+]
+
+
+def _payload_order(columns: list[str]) -> list[str]:
+    return [c for c in TIE_COLUMNS if c in columns] + [c for c in columns if c not in TIE_COLUMNS]
+
+
 def _pick(columns: list[str]) -> Column:
     """Minimum over (sort fields, row): the kept row of each group."""
-    return F.min(F.struct(*keep_order(), F.struct(*columns).alias("row"))).alias("_kept")
+    row = F.struct(*[F.col(c) for c in _payload_order(columns)]).alias("row")
+    return F.min(F.struct(*keep_order(), row)).alias("_kept")
 
 
-def incidents_from_enriched(enriched: DataFrame) -> DataFrame:
+def incidents_from_enriched(enriched: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per incident key: the kept row plus ``multiple_tickets_count``.
 
     ``multiple_tickets_count`` counts the non-NULL ticket ids of every joined
     row sharing the key, so lookup fan-out and exact repeats each count.
+    ``columns`` narrows the carried row (for example to ``REPORT_COLUMNS``):
+    the shuffle then moves only those columns and the scan skips the rest,
+    while the kept values agree with the full table.
     """
-    cols = [c for c in ENRICHED_NAMES]
+    cols = list(columns or ENRICHED_NAMES)
+    needed = sorted(set(cols) | set(TIE_COLUMNS), key=ENRICHED_NAMES.index)
     agg = enriched.groupBy(*INCIDENT_KEY).agg(
-        F.count("ticket_id").alias("multiple_tickets_count"), _pick(cols)
+        F.count("ticket_id").alias("multiple_tickets_count"), _pick(needed)
     )
     return agg.select(*[F.col(f"_kept.row.{c}").alias(c) for c in cols], "multiple_tickets_count")
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import dashboard, reports
-from requestlake.plans.transform import incidents
+from requestlake.plans.transform import report_incidents
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
 from requestlake.workspace import run_dir
@@ -16,7 +16,7 @@ from requestlake.workspace import run_dir
 def report_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both reports built from incidents written once, each written and read back."""
     out = run_dir(spark, "reports")
-    inc = lake_io.write_and_read(spark, incidents(spark, data_dir), f"{out}/incidents")
+    inc = lake_io.write_and_read(spark, report_incidents(spark, data_dir), f"{out}/incidents")
     monthly = lake_io.write_and_read(spark, reports.report_monthly(inc), f"{out}/report_monthly")
     annual = lake_io.write_and_read(spark, reports.report_annual(inc), f"{out}/report_annual")
     return monthly, annual

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import profiles, reports
 from requestlake.operators.rounds import DEFAULT_AS_OF
-from requestlake.plans.transform import incidents, lake
+from requestlake.plans.transform import lake, report_incidents
 
 
 def column_completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,54 +18,54 @@ def column_completeness_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def repeat_location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty addresses with most incidents per borough."""
-    return profiles.location_hotspots(incidents(spark, data_dir))
+    return profiles.location_hotspots(report_incidents(spark, data_dir))
 
 
 def approx_distinct_addresses_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct addresses per month and borough."""
-    return profiles.approx_distinct_addresses(incidents(spark, data_dir))
+    return profiles.approx_distinct_addresses(report_incidents(spark, data_dir))
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch median and 90th percentile of resolution hours per agency and year."""
-    return profiles.approx_hour_percentiles(incidents(spark, data_dir))
+    return profiles.approx_hour_percentiles(report_incidents(spark, data_dir))
 
 
 def resolution_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of resolution hours per agency and year."""
-    return profiles.exact_hour_percentiles(incidents(spark, data_dir))
+    return profiles.exact_hour_percentiles(report_incidents(spark, data_dir))
 
 
 def open_backlog_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Incidents still open at ``as_of`` per agency and borough."""
-    return profiles.open_backlog(incidents(spark, data_dir), as_of)
+    return profiles.open_backlog(report_incidents(spark, data_dir), as_of)
 
 
 def top_problems_per_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five problems with most incidents per borough and month."""
-    return profiles.top_problems(reports.report_monthly(incidents(spark, data_dir)))
+    return profiles.top_problems(reports.report_monthly(report_incidents(spark, data_dir)))
 
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per borough and agency against the previous calendar month."""
-    return profiles.month_over_month(reports.report_monthly(incidents(spark, data_dir)))
+    return profiles.month_over_month(reports.report_monthly(report_incidents(spark, data_dir)))
 
 
 def sla_due_breaches(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Incidents closed after their due date or open past it, per agency and year."""
-    return profiles.due_breaches(incidents(spark, data_dir), as_of)
+    return profiles.due_breaches(report_incidents(spark, data_dir), as_of)
 
 
 def duplicate_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate reporting per agency and problem."""
-    return profiles.duplicate_profile(incidents(spark, data_dir))
+    return profiles.duplicate_profile(report_incidents(spark, data_dir))
 
 
 def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per 0.01-degree map cell and year, with the top problem."""
-    return profiles.grid_density(incidents(spark, data_dir))
+    return profiles.grid_density(report_incidents(spark, data_dir))
 
 
 def created_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per agency by weekday and hour of creation, with midnight-only recording counted apart."""
-    return profiles.creation_time_profile(incidents(spark, data_dir))
+    return profiles.creation_time_profile(report_incidents(spark, data_dir))

@@ -43,8 +43,15 @@ def enriched(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEF
     )
 
 
-def incidents(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    return inc.incidents_from_enriched(enriched(spark, data_dir, as_of))
+def incidents(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, columns: list[str] | None = None
+) -> DataFrame:
+    return inc.incidents_from_enriched(enriched(spark, data_dir, as_of), columns)
+
+
+def report_incidents(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+    """Incidents narrowed to the report columns: the reports' input without the wide text columns."""
+    return incidents(spark, data_dir, as_of, inc.REPORT_COLUMNS)
 
 
 def incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +100,18 @@ def incidents_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole resolution hours of every incident."""
-    return reports.incident_resolution_hours(incidents(spark, data_dir))
+    return reports.incident_resolution_hours(report_incidents(spark, data_dir))
 
 
 def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly performance report, written as a full refresh and read back."""
-    rpt = reports.report_monthly(incidents(spark, data_dir))
+    rpt = reports.report_monthly(report_incidents(spark, data_dir))
     return lake_io.write_and_read(spark, rpt, run_dir(spark, "report_monthly"))
 
 
 def report_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual performance report, written as a full refresh and read back."""
-    rpt = reports.report_annual(incidents(spark, data_dir))
+    rpt = reports.report_annual(report_incidents(spark, data_dir))
     return lake_io.write_and_read(spark, rpt, run_dir(spark, "report_annual"))
 
 
