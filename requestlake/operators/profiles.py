@@ -76,22 +76,38 @@ def _hours_by_agency_year(incidents: DataFrame) -> DataFrame:
     ).where(F.col("h").isNotNull())
 
 
-def exact_hour_percentiles(incidents: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of resolution hours per agency and year.
+def exact_percentiles(values: DataFrame, groups: list[str], value: str = "h") -> DataFrame:
+    """Exact median and 90th percentile of ``value`` per ``groups``: the smallest v with at least 50% (90%) of values <= v.
 
-    The value is the smallest v with at least 50% (90%) of the group's values
-    <= v.  Values are first counted per distinct hour (map-side), so the
-    cumulative window runs over distinct hours per group, not over incidents.
+    Values are first counted per distinct value (map-side), so the cumulative
+    window runs over distinct values per group, not over rows.
     """
-    hours = _hours_by_agency_year(incidents)
-    per_value = hours.groupBy("agency", "report_year", "h").agg(F.count(F.lit(1)).alias("n"))
-    g = Window.partitionBy("agency", "report_year")
-    cum = Window.partitionBy("agency", "report_year").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    per_value = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
+    g = Window.partitionBy(*groups)
+    cum = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = per_value.withColumn("total", F.sum("n").over(g)).withColumn("cum", F.sum("n").over(cum))
-    return ranked.groupBy("agency", "report_year").agg(
+    return ranked.groupBy(*groups).agg(
         F.max("total").cast("long").alias("incidents"),
-        F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("h"))).alias("p50_hours"),
-        F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col("h"))).alias("p90_hours"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col(value))).alias("p50_hours"),
+        F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col(value))).alias("p90_hours"),
+    )
+
+
+def exact_hour_percentiles(incidents: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of resolution hours per agency and year."""
+    return exact_percentiles(_hours_by_agency_year(incidents), ["agency", "report_year"])
+
+
+def resolution_trend(incidents: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of resolution hours per agency and creation month, with the median's change."""
+    hours = incidents.select("agency", report_month().alias("report_month"), resolution_hours().alias("h")).where(
+        F.col("h").isNotNull() & F.col("report_month").isNotNull()
+    )
+    pct = exact_percentiles(hours, ["agency", "report_month"])
+    w = Window.partitionBy("agency").orderBy("report_month")
+    prev = F.when(F.lag("report_month").over(w) == F.add_months(F.col("report_month"), -1), F.lag("p50_hours").over(w))
+    return pct.withColumn("prev_p50_hours", prev).withColumn(
+        "p50_change_hours", F.col("p50_hours") - F.col("prev_p50_hours")
     )
 
 

@@ -69,3 +69,8 @@ def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def created_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per agency by weekday and hour of creation, with midnight-only recording counted apart."""
     return profiles.creation_time_profile(report_incidents(spark, data_dir))
+
+
+def agency_resolution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly exact median and 90th percentile of resolution hours per agency, with the median's change."""
+    return profiles.resolution_trend(report_incidents(spark, data_dir))
