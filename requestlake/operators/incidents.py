@@ -121,7 +121,7 @@ def duplicate_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 _SQL_KEY = ", ".join(INCIDENT_KEY)
 
 # Incidents from an ``enriched`` relation: duplicate count and the row closed last.

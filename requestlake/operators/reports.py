@@ -48,7 +48,7 @@ def incident_resolution_hours(incidents: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 
 # Monthly report from an ``incidents`` relation.
 REPORT_MONTHLY_FROM_INCIDENTS_SQL = """

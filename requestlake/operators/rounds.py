@@ -146,7 +146,7 @@ def round_records(extract_files: DataFrame, landed: DataFrame, as_of: dt.datetim
     return tag_rounds(type_records(landed), files, extract_files.count())
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Views: ``landed_requests``, ``extract_files``.  The cut-off is the default as_of.
 
 # Declared against landed rows per successful file.

@@ -30,7 +30,7 @@ def stage_tickets(typed: DataFrame) -> DataFrame:
     return typed.select(*cols)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 _SQL_NUM = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _SQL_POINT = rf"(?i)POINT\s*\(\s*({_SQL_NUM})\s+({_SQL_NUM})\s*\)\s*"
 

@@ -121,7 +121,7 @@ def quarantine_reasons(landed: DataFrame) -> DataFrame:
     return landed.withColumn("reasons", reasons)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 # The typing rules restated in DuckDB SQL over a ``landed_requests`` view; the
 # tests compare the Spark operators with these statements.
 

@@ -12,10 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from requestlake.operators import incidents as inc
 from requestlake.operators import lookups, quality, reports, staging
 from requestlake.operators.rounds import DEFAULT_AS_OF, lake_records
+from requestlake.schemas import STAGING_SCHEMA
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
 from requestlake.workspace import run_dir
@@ -139,27 +141,28 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str, day_partitions:
     """Rebuild staging, incidents and both reports under ``out_dir`` in full; run the checks.
 
     Staging is written partitioned by creation day and sorted by problem and
-    borough inside each partition; incidents are read back from their written
-    table, so both reports reuse them instead of recomputing the enrichment.
-    Check failures are logged and block nothing.
+    borough inside each partition; incidents are written once and read back,
+    so both reports reuse them instead of recomputing the enrichment.  The
+    checks run on the staging rows after the build; failures are logged and
+    block nothing.
     """
     stg = staged(spark, data_dir)
     if day_partitions:
-        stg_back = write_staging_partitioned(spark, stg, f"{out_dir}/staging").drop("created_day")
+        write_staging_partitioned(stg, f"{out_dir}/staging")
     else:
-        stg_back = lake_io.write_and_read(spark, stg, f"{out_dir}/staging")
+        lake_io.write_table(stg, f"{out_dir}/staging")
     ad = tables.agency_details(spark, data_dir)
     hd = tables.housing_details(spark, data_dir)
     inc_df = inc.incidents_from_enriched(lookups.enrich(stg, ad, hd))
     inc_back = lake_io.write_and_read(spark, inc_df, f"{out_dir}/incidents")
     monthly = lake_io.write_and_read(spark, reports.report_monthly(inc_back), f"{out_dir}/report_monthly")
     annual = lake_io.write_and_read(spark, reports.report_annual(inc_back), f"{out_dir}/report_annual")
-    checks = quality.check_summary(stg_back)
+    checks = quality.check_summary(stg)
     failed = [r["check"] for r in checks.where(~F.col("passed")).select("check").collect()]
     if failed:
         log.warning("data checks failed: %s", ", ".join(failed))
     return {
-        "staging": stg_back,
+        "staging": stg,
         "incidents": inc_back,
         "report_monthly": monthly,
         "report_annual": annual,
@@ -185,14 +188,13 @@ def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def write_staging_partitioned(spark: SparkSession, stg: DataFrame, path: str) -> DataFrame:
-    """Write staging partitioned by creation day, sorted by problem and borough in each file; read back.
+def write_staging_partitioned(stg: DataFrame, path: str) -> None:
+    """Write staging partitioned by creation day, sorted by problem and borough in each file.
 
     The rebalance hint lets adaptive execution size the writer tasks: small
     days are coalesced into one task, and a day holding a large share of all
     tickets is split over several tasks instead of one.  Every file of a day
     folder is sorted, so row-group statistics on problem and borough can skip.
-    The read-back table carries ``created_day``.
     """
     day = stg.withColumn("created_day", F.to_date("created_date"))
     (
@@ -202,16 +204,23 @@ def write_staging_partitioned(spark: SparkSession, stg: DataFrame, path: str) ->
         .partitionBy("created_day")
         .parquet(path)
     )
-    return spark.read.schema(day.schema).parquet(path).select(*day.columns)
+
+
+def read_staging_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Staging written by creation day, with its ``created_day`` partition column."""
+    schema = T.StructType([*STAGING_SCHEMA.fields, T.StructField("created_day", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def sink_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging written by creation day; one row per stored partition with its row count."""
-    back = write_staging_partitioned(spark, staged(spark, data_dir), run_dir(spark, "staging_by_day"))
+    """Staging written by creation day; one row per stored partition with its row count read back."""
+    out = run_dir(spark, "staging_by_day")
+    write_staging_partitioned(staged(spark, data_dir), out)
+    back = read_staging_partitioned(spark, out)
     return back.groupBy("created_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Full statements over views named after the tables; the tests compare each job with its statement.
 from requestlake.operators.incidents import DUPLICATE_COUNTS_FROM_ENRICHED_SQL, INCIDENTS_FROM_ENRICHED_SQL
 from requestlake.operators.lookups import ENRICHED_FROM_STAGED_SQL
