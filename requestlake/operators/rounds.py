@@ -41,9 +41,13 @@ def reconcile_counts(extract_files: DataFrame, landed: DataFrame) -> DataFrame:
 
     ``matches`` is NULL when nothing was declared (unchecked).
     """
+    return reconcile_with_counts(extract_files, landed_counts(landed.select("file_id")))
+
+
+def reconcile_with_counts(extract_files: DataFrame, counts: DataFrame) -> DataFrame:
+    """``reconcile_counts`` from per-file landed counts (file_id, landed_rows) kept elsewhere."""
     ok = extract_files.where(F.col("http_status") == 200)
-    counts = landed_counts(landed.select("file_id"))
-    joined = ok.join(counts, "file_id", "left")
+    joined = ok.join(counts.select("file_id", "landed_rows"), "file_id", "left")
     landed_rows = F.coalesce(F.col("landed_rows"), F.lit(0)).cast("long")
     return joined.select(
         "file_id",
@@ -60,7 +64,17 @@ def pull_rounds(
     extract_files: DataFrame, landed: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per round pulled at or before ``as_of``, with its file and row counts and pass flag."""
-    rec = _as_of_filter(reconcile_counts(extract_files, landed), as_of)
+    return _rounds_of(_as_of_filter(reconcile_counts(extract_files, landed), as_of))
+
+
+def pull_rounds_from_counts(
+    extract_files: DataFrame, counts: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF
+) -> DataFrame:
+    """``pull_rounds`` from per-file landed counts (file_id, landed_rows)."""
+    return _rounds_of(_as_of_filter(reconcile_with_counts(extract_files, counts), as_of))
+
+
+def _rounds_of(rec: DataFrame) -> DataFrame:
     return (
         rec.groupBy("load_month", "pulled_at")
         .agg(
