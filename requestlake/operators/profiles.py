@@ -231,3 +231,65 @@ def creation_time_profile(incidents: DataFrame) -> DataFrame:
     return dated.groupBy("agency", "weekday", "hour").agg(
         F.count("ticket_id").alias("incidents"), F.count_if("midnight").alias("at_midnight")
     )
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Statements over an ``incidents`` relation (or ``monthly`` for report-based profiles).
+
+OPEN_BACKLOG_FROM_INCIDENTS_SQL = """
+SELECT agency, borough, count(ticket_id) AS open_incidents, min(created_date) AS oldest_created
+FROM incidents
+WHERE created_date <= TIMESTAMP '2026-08-15 09:30:00'
+  AND (closed_date IS NULL OR closed_date > TIMESTAMP '2026-08-15 09:30:00')
+GROUP BY agency, borough
+"""
+
+DUE_BREACHES_FROM_INCIDENTS_SQL = """
+SELECT agency, CAST(year(created_date) AS BIGINT) AS report_year, count(*) AS with_due,
+       count(*) FILTER (WHERE closed_date > due_date) AS closed_late,
+       count(*) FILTER (WHERE closed_date IS NULL AND due_date < TIMESTAMP '2026-08-15 09:30:00') AS open_past_due
+FROM incidents WHERE due_date IS NOT NULL
+GROUP BY agency, report_year
+"""
+
+DUPLICATE_PROFILE_FROM_INCIDENTS_SQL = """
+SELECT agency, problem, count(*) AS incidents,
+       count(*) FILTER (WHERE multiple_tickets_count > 1) AS multi_reported,
+       max(multiple_tickets_count) AS max_reports,
+       CAST(COALESCE(sum(multiple_tickets_count), 0) - count(*) FILTER (WHERE multiple_tickets_count > 0) AS BIGINT)
+         AS tickets_merged
+FROM incidents GROUP BY agency, problem
+"""
+
+CREATION_TIME_PROFILE_FROM_INCIDENTS_SQL = """
+SELECT agency, CAST(isodow(created_date) AS INTEGER) AS weekday, CAST(hour(created_date) AS INTEGER) AS hour,
+       count(ticket_id) AS incidents,
+       count(*) FILTER (WHERE created_date = CAST(CAST(created_date AS DATE) AS TIMESTAMP)) AS at_midnight
+FROM incidents WHERE created_date IS NOT NULL
+GROUP BY agency, weekday, hour
+"""
+
+EXACT_PERCENTILES_FROM_INCIDENTS_SQL = """
+SELECT agency, report_year, CAST(max(total) AS BIGINT) AS incidents,
+       min(v) FILTER (WHERE cum * 2 >= total) AS p50_hours,
+       min(v) FILTER (WHERE cum * 10 >= total * 9) AS p90_hours
+FROM (
+  SELECT *, sum(n) OVER (PARTITION BY agency, report_year ORDER BY v) AS cum,
+         sum(n) OVER (PARTITION BY agency, report_year) AS total
+  FROM (
+    SELECT agency, CAST(year(created_date) AS BIGINT) AS report_year,
+           date_sub('hour', created_date, closed_date) AS v, count(*) AS n
+    FROM incidents WHERE date_sub('hour', created_date, closed_date) IS NOT NULL
+    GROUP BY ALL) c) r
+GROUP BY agency, report_year
+"""
+
+COLUMN_COMPLETENESS_FROM_LAKE_SQL = (
+    "SELECT load_month, column_name, rows, nulls, nulls * 100.0 / rows AS null_pct FROM ("
+    + " UNION ALL ".join(
+        f"SELECT load_month, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+        f"FROM lake GROUP BY load_month"
+        for c in RAW_TICKET_COLUMNS
+    )
+    + ")"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from requestlake.functions.metrics import month_key, month_start_from_key, window_bound_text
 from requestlake.operators import capping, lookups, rounds, typing
 from requestlake.operators.history import month_window_filter
+from requestlake.operators.typing import TYPED_RECORDS_SQL
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
 from requestlake.workspace import run_dir
@@ -131,3 +132,31 @@ def agg_distinct_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_of(value: dt.date | dt.datetime) -> str:
     return f"{value.year:04d}_{value.month:02d}"
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Statements over views named after the tables.
+
+MONTH_KEYS_SQL = """
+SELECT load_month, CAST(substr(load_month, 1, 4) AS INTEGER) AS year, CAST(substr(load_month, 6, 2) AS INTEGER) AS month,
+       strftime(strptime(load_month || '_01', '%Y_%m_%d'), '%Y-%m-%dT00:00:00') AS window_start,
+       strftime(strptime(load_month || '_01', '%Y_%m_%d') + INTERVAL 1 MONTH, '%Y-%m-%dT00:00:00') AS window_end,
+       load_month AS file_key
+FROM (SELECT DISTINCT load_month FROM extract_files)
+"""
+
+FILTER_LOOKUP_ROWS_SQL = """
+SELECT 'agency' AS lookup, agency, complaint_type AS problem, descriptor AS problem_detail, public_view, location_type,
+       NULL AS building_management_program
+FROM agency_details WHERE agency IS NOT NULL
+UNION ALL
+SELECT 'housing', NULL, complaint_type, descriptor, NULL, NULL, bmp FROM housing_details WHERE complaint_type IS NOT NULL
+"""
+
+DISTINCT_LOOKUPS_SQL = f"SELECT DISTINCT * FROM ({FILTER_LOOKUP_ROWS_SQL})"
+
+FILTER_MONTH_WINDOW_SQL = f"""
+SELECT * FROM ({TYPED_RECORDS_SQL}) t
+WHERE created_date >= strptime(load_month || '_01', '%Y_%m_%d')
+  AND created_date < strptime(load_month || '_01', '%Y_%m_%d') + INTERVAL 1 MONTH
+"""

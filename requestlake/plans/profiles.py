@@ -7,8 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import profiles, reports
+from requestlake.operators.profiles import (
+    COLUMN_COMPLETENESS_FROM_LAKE_SQL,
+    CREATION_TIME_PROFILE_FROM_INCIDENTS_SQL,
+    DUE_BREACHES_FROM_INCIDENTS_SQL,
+    DUPLICATE_PROFILE_FROM_INCIDENTS_SQL,
+    EXACT_PERCENTILES_FROM_INCIDENTS_SQL,
+    OPEN_BACKLOG_FROM_INCIDENTS_SQL,
+)
 from requestlake.operators.rounds import DEFAULT_AS_OF
-from requestlake.plans.transform import lake, report_incidents
+from requestlake.plans.transform import INCIDENTS_CTE_SQL, LAKE_CTE_SQL, lake, report_incidents
 
 
 def column_completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +82,14 @@ def created_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_resolution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly exact median and 90th percentile of resolution hours per agency, with the median's change."""
     return profiles.resolution_trend(report_incidents(spark, data_dir))
+
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Full statements over views named after the tables; the tests compare each job with its statement.
+OPEN_BACKLOG_SQL = f"{INCIDENTS_CTE_SQL} {OPEN_BACKLOG_FROM_INCIDENTS_SQL}"
+DUE_BREACHES_SQL = f"{INCIDENTS_CTE_SQL} {DUE_BREACHES_FROM_INCIDENTS_SQL}"
+DUPLICATE_PROFILE_SQL = f"{INCIDENTS_CTE_SQL} {DUPLICATE_PROFILE_FROM_INCIDENTS_SQL}"
+CREATION_TIME_PROFILE_SQL = f"{INCIDENTS_CTE_SQL} {CREATION_TIME_PROFILE_FROM_INCIDENTS_SQL}"
+EXACT_PERCENTILES_SQL = f"{INCIDENTS_CTE_SQL} {EXACT_PERCENTILES_FROM_INCIDENTS_SQL}"
+COLUMN_COMPLETENESS_SQL = f"{LAKE_CTE_SQL} {COLUMN_COMPLETENESS_FROM_LAKE_SQL}"

@@ -14,6 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from requestlake.operators.incidents import DUPLICATE_COUNTS_FROM_ENRICHED_SQL, INCIDENTS_FROM_ENRICHED_SQL
+from requestlake.operators.lookups import ENRICHED_FROM_STAGED_SQL
+from requestlake.operators.quality import (
+    CHECK_SUMMARY_FROM_STAGED_SQL,
+    DUPLICATE_IDS_FROM_STAGED_SQL,
+    NULL_VIOLATIONS_FROM_STAGED_SQL,
+)
+from requestlake.operators.reports import (
+    REPORT_ANNUAL_FROM_INCIDENTS_SQL,
+    REPORT_MONTHLY_FROM_INCIDENTS_SQL,
+    RESOLUTION_HOURS_FROM_INCIDENTS_SQL,
+)
+from requestlake.operators.rounds import LAKE_RECORDS_SQL
+from requestlake.operators.staging import STAGED_FROM_LAKE_SQL
 from requestlake.operators import incidents as inc
 from requestlake.operators import lookups, quality, reports, staging
 from requestlake.operators.rounds import DEFAULT_AS_OF, lake_records
@@ -222,33 +236,20 @@ def sink_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Full statements over views named after the tables; the tests compare each job with its statement.
-from requestlake.operators.incidents import DUPLICATE_COUNTS_FROM_ENRICHED_SQL, INCIDENTS_FROM_ENRICHED_SQL
-from requestlake.operators.lookups import ENRICHED_FROM_STAGED_SQL
-from requestlake.operators.quality import (
-    CHECK_SUMMARY_FROM_STAGED_SQL,
-    DUPLICATE_IDS_FROM_STAGED_SQL,
-    NULL_VIOLATIONS_FROM_STAGED_SQL,
-)
-from requestlake.operators.reports import (
-    REPORT_ANNUAL_FROM_INCIDENTS_SQL,
-    REPORT_MONTHLY_FROM_INCIDENTS_SQL,
-    RESOLUTION_HOURS_FROM_INCIDENTS_SQL,
-)
-from requestlake.operators.rounds import LAKE_RECORDS_SQL
-from requestlake.operators.staging import STAGED_FROM_LAKE_SQL
 
-_LAKE_CTE = f"WITH lake AS ({LAKE_RECORDS_SQL}), staged AS ({STAGED_FROM_LAKE_SQL})"
-_ENRICHED_CTE = f"{_LAKE_CTE}, enriched AS ({ENRICHED_FROM_STAGED_SQL})"
-_INCIDENTS_CTE = f"{_ENRICHED_CTE}, incidents AS ({INCIDENTS_FROM_ENRICHED_SQL})"
+# WITH prefixes defining ``lake`` and ``staged``, then ``enriched``, then ``incidents``.
+LAKE_CTE_SQL = f"WITH lake AS ({LAKE_RECORDS_SQL}), staged AS ({STAGED_FROM_LAKE_SQL})"
+ENRICHED_CTE_SQL = f"{LAKE_CTE_SQL}, enriched AS ({ENRICHED_FROM_STAGED_SQL})"
+INCIDENTS_CTE_SQL = f"{ENRICHED_CTE_SQL}, incidents AS ({INCIDENTS_FROM_ENRICHED_SQL})"
 
 SCAN_LAKE_SQL = LAKE_RECORDS_SQL
-STAGE_TICKETS_SQL = f"{_LAKE_CTE} SELECT * FROM staged"
-ENRICHED_TICKETS_SQL = f"{_ENRICHED_CTE} SELECT * FROM enriched"
-DUPLICATE_COUNTS_SQL = f"{_ENRICHED_CTE} {DUPLICATE_COUNTS_FROM_ENRICHED_SQL}"
-INCIDENTS_SQL = f"{_INCIDENTS_CTE} SELECT * FROM incidents"
-REPORT_MONTHLY_SQL = f"{_INCIDENTS_CTE} {REPORT_MONTHLY_FROM_INCIDENTS_SQL}"
-REPORT_ANNUAL_SQL = f"{_INCIDENTS_CTE} {REPORT_ANNUAL_FROM_INCIDENTS_SQL}"
-RESOLUTION_HOURS_SQL = f"{_INCIDENTS_CTE} {RESOLUTION_HOURS_FROM_INCIDENTS_SQL}"
-DUPLICATE_IDS_SQL = f"{_LAKE_CTE} {DUPLICATE_IDS_FROM_STAGED_SQL}"
-NULL_VIOLATIONS_SQL = f"{_LAKE_CTE} {NULL_VIOLATIONS_FROM_STAGED_SQL}"
-CHECK_SUMMARY_SQL = f"{_LAKE_CTE} SELECT *, failures = 0 AS passed FROM ({CHECK_SUMMARY_FROM_STAGED_SQL})"
+STAGE_TICKETS_SQL = f"{LAKE_CTE_SQL} SELECT * FROM staged"
+ENRICHED_TICKETS_SQL = f"{ENRICHED_CTE_SQL} SELECT * FROM enriched"
+DUPLICATE_COUNTS_SQL = f"{ENRICHED_CTE_SQL} {DUPLICATE_COUNTS_FROM_ENRICHED_SQL}"
+INCIDENTS_SQL = f"{INCIDENTS_CTE_SQL} SELECT * FROM incidents"
+REPORT_MONTHLY_SQL = f"{INCIDENTS_CTE_SQL} {REPORT_MONTHLY_FROM_INCIDENTS_SQL}"
+REPORT_ANNUAL_SQL = f"{INCIDENTS_CTE_SQL} {REPORT_ANNUAL_FROM_INCIDENTS_SQL}"
+RESOLUTION_HOURS_SQL = f"{INCIDENTS_CTE_SQL} {RESOLUTION_HOURS_FROM_INCIDENTS_SQL}"
+DUPLICATE_IDS_SQL = f"{LAKE_CTE_SQL} {DUPLICATE_IDS_FROM_STAGED_SQL}"
+NULL_VIOLATIONS_SQL = f"{LAKE_CTE_SQL} {NULL_VIOLATIONS_FROM_STAGED_SQL}"
+CHECK_SUMMARY_SQL = f"{LAKE_CTE_SQL} SELECT *, failures = 0 AS passed FROM ({CHECK_SUMMARY_FROM_STAGED_SQL})"

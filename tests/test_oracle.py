@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from requestlake.operators import rounds, typing
-from requestlake.plans import ingest, transform
+from requestlake.plans import ingest, profiles, transform
 
 CASES = [
     ("scan_lake", transform.scan_lake, transform.SCAN_LAKE_SQL),
@@ -24,6 +24,16 @@ CASES = [
     ("typed", ingest.csv_to_parquet, typing.TYPED_RECORDS_SQL),
     ("reconcile", ingest.load_reconcile_counts, rounds.RECONCILE_COUNTS_SQL),
     ("publish_gate", ingest.load_publish_gate, rounds.PUBLISH_GATE_SQL),
+    ("month_keys", ingest.fn_month_keys, ingest.MONTH_KEYS_SQL),
+    ("lookup_rows", ingest.filter_lookup_rows, ingest.FILTER_LOOKUP_ROWS_SQL),
+    ("distinct_lookups", ingest.agg_distinct_lookups, ingest.DISTINCT_LOOKUPS_SQL),
+    ("month_window", ingest.filter_month_window, ingest.FILTER_MONTH_WINDOW_SQL),
+    ("open_backlog", profiles.open_backlog_as_of, profiles.OPEN_BACKLOG_SQL),
+    ("due_breaches", profiles.sla_due_breaches, profiles.DUE_BREACHES_SQL),
+    ("duplicate_profile", profiles.duplicate_report_profile, profiles.DUPLICATE_PROFILE_SQL),
+    ("creation_time", profiles.created_time_profile, profiles.CREATION_TIME_PROFILE_SQL),
+    ("exact_percentiles", profiles.resolution_hours_percentiles, profiles.EXACT_PERCENTILES_SQL),
+    ("completeness", profiles.column_completeness_by_month, profiles.COLUMN_COMPLETENESS_SQL),
 ]
 
 
