@@ -13,7 +13,7 @@ from requestlake.operators.history import month_window_filter
 from requestlake.operators.typing import TYPED_RECORDS_SQL
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
-from requestlake.workspace import run_dir
+from requestlake.workspace import run_dir, shared_dir
 
 # Default row cap per month of the extract API.
 DEFAULT_ROW_CAP = 1_000_000
@@ -106,8 +106,6 @@ def fn_month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_month_cap(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROW_CAP) -> DataFrame:
     """Lake rows capped at ``n`` per month by ascending ticket number, with the capped flag."""
-    from requestlake.workspace import shared_dir
-
     shared_dir(spark)
     ef = tables.extract_files(spark, data_dir)
     lake = rounds.lake_records(ef, tables.landed_requests(spark, data_dir))
@@ -130,10 +128,6 @@ def agg_distinct_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def month_of(value: dt.date | dt.datetime) -> str:
-    return f"{value.year:04d}_{value.month:02d}"
-
-
 # ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Statements over views named after the tables.
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from requestlake.operators import insights, profiles
@@ -67,4 +66,3 @@ def test_trend_medians(spark, sf001):
         vals = sorted(int(x) for x in g.h)
         p50 = next(v for i, v in enumerate(vals) if (i + 1) * 2 >= len(vals))
         assert got[(a, m)] == (p50, len(vals))
-    assert pd is not None

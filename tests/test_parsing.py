@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from requestlake.functions import (
     hours_label,
     null_tokens_to_null,
@@ -111,4 +109,3 @@ def test_labels(spark):
     df = spark.createDataFrame([(1234567, 1234.5), (0, None), (12, 2.675)], "n long, x double")
     got = [(r[0], r[1]) for r in df.select(thousands_label("n"), hours_label("x")).collect()]
     assert got == [("1,234,567", "1234.50 Hours"), ("0", None), ("12", f"{2.675:.2f} Hours")]
-    assert F is not None
