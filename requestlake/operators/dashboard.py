@@ -233,3 +233,73 @@ def evaluate_views(views: DataFrame, monthly: DataFrame, annual: DataFrame) -> D
         F.when(valid, F.coalesce(F.col("periods"), F.lit(0))).cast("long").alias("periods"),
         F.when(valid, F.col("top_borough")).alias("top_borough"),
     )
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Statements over ``monthly`` and ``annual`` report relations (default view: monthly level, no filters).
+
+MONTHLY_VIEW_ROWS_SQL = "SELECT * FROM monthly WHERE report_month IS NOT NULL"
+
+SCAN_LEVEL_FROM_REPORTS_SQL = """
+SELECT strftime(report_month, '%Y-%m-%d') AS period, borough, agency, total_requests, avg_resolution_hours
+FROM monthly
+"""
+
+AGENCY_OPTIONS_FROM_REPORTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY agency) AS INTEGER) AS position, agency
+FROM (SELECT DISTINCT agency FROM monthly WHERE agency IS NOT NULL)
+"""
+
+DATE_BOUNDS_FROM_REPORTS_SQL = "SELECT min(report_month) AS first_month, max(report_month) AS last_month FROM monthly"
+
+KPIS_FROM_REPORTS_SQL = f"""
+SELECT CAST(COALESCE(sum(total_requests), 0) AS BIGINT) AS total_requests,
+       avg(avg_resolution_hours) AS avg_resolution_hours,
+       format('{{:,}}', CAST(COALESCE(sum(total_requests), 0) AS BIGINT)) AS total_label,
+       CASE WHEN avg(avg_resolution_hours) IS NULL THEN NULL
+            ELSE format('{{:.2f}}', avg(avg_resolution_hours)) || ' Hours' END AS avg_label
+FROM ({MONTHLY_VIEW_ROWS_SQL})
+"""
+
+OVER_TIME_FROM_REPORTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY period) AS INTEGER) AS position, period, total_requests FROM (
+  SELECT strftime(report_month, '%Y-%m-%d') AS period, CAST(sum(total_requests) AS BIGINT) AS total_requests
+  FROM ({MONTHLY_VIEW_ROWS_SQL}) GROUP BY period)
+"""
+
+BY_BOROUGH_FROM_REPORTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_requests DESC, borough ASC) AS INTEGER) AS position,
+       borough, total_requests FROM (
+  SELECT borough, CAST(sum(total_requests) AS BIGINT) AS total_requests
+  FROM ({MONTHLY_VIEW_ROWS_SQL}) WHERE borough IS NOT NULL GROUP BY borough)
+"""
+
+VIEWS_FROM_REPORTS_SQL = """
+SELECT v.view_id,
+       CAST(COALESCE(a.total_requests, 0) AS BIGINT) AS total_requests,
+       CASE WHEN v.level IN ('Monthly', 'Yearly') THEN a.avg_resolution_hours END AS avg_resolution_hours,
+       CASE WHEN v.level IN ('Monthly', 'Yearly') THEN CAST(COALESCE(a.periods, 0) AS BIGINT) END AS periods,
+       CASE WHEN v.level IN ('Monthly', 'Yearly') THEN t.borough END AS top_borough
+FROM dashboard_views v
+LEFT JOIN (
+  SELECT view_id, sum(total_requests) AS total_requests, avg(avg_resolution_hours) AS avg_resolution_hours,
+         count(DISTINCT period) AS periods
+  FROM picked GROUP BY view_id) a ON a.view_id = v.view_id
+LEFT JOIN (
+  SELECT view_id, borough FROM (
+    SELECT view_id, borough, row_number() OVER (PARTITION BY view_id ORDER BY sum(total_requests) DESC, borough) AS rn
+    FROM picked WHERE borough IS NOT NULL GROUP BY view_id, borough) WHERE rn = 1) t ON t.view_id = v.view_id
+"""
+
+PICKED_VIEW_ROWS_SQL = """
+SELECT v.view_id, r.* FROM dashboard_views v
+JOIN (
+  SELECT 'Monthly' AS level, strftime(report_month, '%Y-%m-%d') AS period, report_month AS m, borough, agency,
+         total_requests, avg_resolution_hours FROM monthly
+  UNION ALL
+  SELECT 'Yearly', CAST(report_year AS VARCHAR), NULL, borough, agency, total_requests, avg_resolution_hours FROM annual
+) r ON r.level = v.level
+ AND (v.agencies IS NULL OR len(v.agencies) = 0 OR list_contains(v.agencies, r.agency))
+ AND (v.level = 'Yearly' OR (r.m IS NOT NULL AND (v.start_month IS NULL OR r.m >= v.start_month)
+                             AND (v.end_month IS NULL OR r.m <= v.end_month)))
+"""

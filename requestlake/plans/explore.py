@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import dashboard, reports
-from requestlake.plans.transform import report_incidents
+from requestlake.operators.reports import REPORT_ANNUAL_FROM_INCIDENTS_SQL, REPORT_MONTHLY_FROM_INCIDENTS_SQL
+from requestlake.plans.transform import INCIDENTS_CTE_SQL, report_incidents
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
 from requestlake.workspace import run_dir
@@ -85,3 +86,18 @@ def dashboard_views_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every logged dashboard request."""
     monthly, annual = report_tables(spark, data_dir)
     return dashboard.evaluate_views(tables.dashboard_views(spark, data_dir), monthly, annual)
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Full statements over views named after the tables; the tests compare each job with its statement.
+REPORTS_CTE_SQL = (
+    f"{INCIDENTS_CTE_SQL}, monthly AS ({REPORT_MONTHLY_FROM_INCIDENTS_SQL}), "
+    f"annual AS ({REPORT_ANNUAL_FROM_INCIDENTS_SQL})"
+)
+SCAN_REPORT_LEVEL_SQL = f"{REPORTS_CTE_SQL} {dashboard.SCAN_LEVEL_FROM_REPORTS_SQL}"
+AGENCY_OPTIONS_SQL = f"{REPORTS_CTE_SQL} {dashboard.AGENCY_OPTIONS_FROM_REPORTS_SQL}"
+DATE_BOUNDS_SQL = f"{REPORTS_CTE_SQL} {dashboard.DATE_BOUNDS_FROM_REPORTS_SQL}"
+KPIS_SQL = f"{REPORTS_CTE_SQL} {dashboard.KPIS_FROM_REPORTS_SQL}"
+REQUESTS_OVER_TIME_SQL = f"{REPORTS_CTE_SQL} {dashboard.OVER_TIME_FROM_REPORTS_SQL}"
+REQUESTS_BY_BOROUGH_SQL = f"{REPORTS_CTE_SQL} {dashboard.BY_BOROUGH_FROM_REPORTS_SQL}"
+VIEWS_EVAL_SQL = f"{REPORTS_CTE_SQL}, picked AS ({dashboard.PICKED_VIEW_ROWS_SQL}) {dashboard.VIEWS_FROM_REPORTS_SQL}"

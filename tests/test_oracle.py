@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from requestlake.operators import rounds, typing
-from requestlake.plans import ingest, profiles, transform
+from requestlake.plans import explore, ingest, profiles, transform
 
 CASES = [
     ("scan_lake", transform.scan_lake, transform.SCAN_LAKE_SQL),
@@ -34,6 +34,13 @@ CASES = [
     ("creation_time", profiles.created_time_profile, profiles.CREATION_TIME_PROFILE_SQL),
     ("exact_percentiles", profiles.resolution_hours_percentiles, profiles.EXACT_PERCENTILES_SQL),
     ("completeness", profiles.column_completeness_by_month, profiles.COLUMN_COMPLETENESS_SQL),
+    ("scan_level", explore.scan_report_level, explore.SCAN_REPORT_LEVEL_SQL),
+    ("agency_options", explore.dash_agency_options, explore.AGENCY_OPTIONS_SQL),
+    ("date_bounds", explore.dash_date_bounds, explore.DATE_BOUNDS_SQL),
+    ("kpis", explore.dash_kpis, explore.KPIS_SQL),
+    ("over_time", explore.dash_requests_over_time, explore.REQUESTS_OVER_TIME_SQL),
+    ("by_borough", explore.dash_requests_by_borough, explore.REQUESTS_BY_BOROUGH_SQL),
+    ("views_eval", explore.dashboard_views_eval, explore.VIEWS_EVAL_SQL),
 ]
 
 
