@@ -293,3 +293,51 @@ COLUMN_COMPLETENESS_FROM_LAKE_SQL = (
     )
     + ")"
 )
+
+TOP_PROBLEMS_FROM_MONTHLY_SQL = """
+SELECT report_month, borough, CAST(rank AS INTEGER) AS rank, problem, total_requests FROM (
+  SELECT report_month, borough, problem, total_requests,
+         row_number() OVER (PARTITION BY report_month, borough
+                            ORDER BY total_requests DESC, problem ASC NULLS LAST) AS rank
+  FROM (SELECT report_month, borough, problem, CAST(sum(total_requests) AS BIGINT) AS total_requests
+        FROM monthly GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+MONTH_OVER_MONTH_FROM_MONTHLY_SQL = """
+WITH t AS (
+  SELECT report_month, borough, agency, CAST(sum(total_requests) AS BIGINT) AS total
+  FROM monthly WHERE report_month IS NOT NULL GROUP BY ALL)
+SELECT a.report_month, a.borough, a.agency, a.total, b.total AS prev_total,
+       CASE WHEN b.total <> 0 THEN (a.total - b.total) * 100.0 / b.total END AS pct_change
+FROM t a LEFT JOIN t b
+  ON b.report_month = a.report_month - INTERVAL 1 MONTH
+ AND b.borough IS NOT DISTINCT FROM a.borough AND b.agency IS NOT DISTINCT FROM a.agency
+"""
+
+GRID_DENSITY_FROM_INCIDENTS_SQL = """
+SELECT report_year, lat_cell, lon_cell, CAST(sum(n) AS BIGINT) AS incidents, count(problem) AS problems,
+       arg_min(problem, (-n, problem)) FILTER (WHERE problem IS NOT NULL) AS top_problem
+FROM (
+  SELECT CAST(year(created_date) AS BIGINT) AS report_year,
+         CAST(floor(location.latitude * 100) AS BIGINT) AS lat_cell,
+         CAST(floor(location.longitude * 100) AS BIGINT) AS lon_cell,
+         problem, count(ticket_id) AS n
+  FROM incidents WHERE location IS NOT NULL AND created_date IS NOT NULL
+  GROUP BY ALL)
+GROUP BY report_year, lat_cell, lon_cell
+"""
+
+HOTSPOTS_FROM_INCIDENTS_SQL = """
+SELECT borough, CAST(rank AS INTEGER) AS rank, address, incidents, problems FROM (
+  SELECT borough, address, count(*) AS incidents, count(DISTINCT problem) AS problems,
+         row_number() OVER (PARTITION BY borough ORDER BY count(*) DESC, address) AS rank
+  FROM (
+    SELECT borough, problem,
+           upper(trim(regexp_replace(replace(incident_address, ',', ''), '[\\s\\x{00A0}\\x{2007}\\x{202F}]+', ' ', 'g')))
+             AS address
+    FROM incidents WHERE incident_address IS NOT NULL)
+  WHERE address <> ''
+  GROUP BY borough, address)
+WHERE rank <= 20
+"""

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from requestlake.operators import profiles, reports
 from requestlake.operators.profiles import (
     COLUMN_COMPLETENESS_FROM_LAKE_SQL,
+    GRID_DENSITY_FROM_INCIDENTS_SQL,
+    HOTSPOTS_FROM_INCIDENTS_SQL,
+    MONTH_OVER_MONTH_FROM_MONTHLY_SQL,
+    TOP_PROBLEMS_FROM_MONTHLY_SQL,
     CREATION_TIME_PROFILE_FROM_INCIDENTS_SQL,
     DUE_BREACHES_FROM_INCIDENTS_SQL,
     DUPLICATE_PROFILE_FROM_INCIDENTS_SQL,
     EXACT_PERCENTILES_FROM_INCIDENTS_SQL,
     OPEN_BACKLOG_FROM_INCIDENTS_SQL,
 )
+from requestlake.operators.reports import REPORT_MONTHLY_FROM_INCIDENTS_SQL
 from requestlake.operators.rounds import DEFAULT_AS_OF
 from requestlake.plans.transform import INCIDENTS_CTE_SQL, LAKE_CTE_SQL, lake, report_incidents
 
@@ -93,3 +98,8 @@ DUPLICATE_PROFILE_SQL = f"{INCIDENTS_CTE_SQL} {DUPLICATE_PROFILE_FROM_INCIDENTS_
 CREATION_TIME_PROFILE_SQL = f"{INCIDENTS_CTE_SQL} {CREATION_TIME_PROFILE_FROM_INCIDENTS_SQL}"
 EXACT_PERCENTILES_SQL = f"{INCIDENTS_CTE_SQL} {EXACT_PERCENTILES_FROM_INCIDENTS_SQL}"
 COLUMN_COMPLETENESS_SQL = f"{LAKE_CTE_SQL} {COLUMN_COMPLETENESS_FROM_LAKE_SQL}"
+GRID_DENSITY_SQL = f"{INCIDENTS_CTE_SQL} {GRID_DENSITY_FROM_INCIDENTS_SQL}"
+HOTSPOTS_SQL = f"{INCIDENTS_CTE_SQL} {HOTSPOTS_FROM_INCIDENTS_SQL}"
+_MONTHLY_CTE_SQL = f"{INCIDENTS_CTE_SQL}, monthly AS ({REPORT_MONTHLY_FROM_INCIDENTS_SQL})"
+TOP_PROBLEMS_SQL = f"{_MONTHLY_CTE_SQL} {TOP_PROBLEMS_FROM_MONTHLY_SQL}"
+MONTH_OVER_MONTH_SQL = f"{_MONTHLY_CTE_SQL} SELECT * FROM ({MONTH_OVER_MONTH_FROM_MONTHLY_SQL})"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestlake.operators.incidents import DUPLICATE_COUNTS_FROM_ENRICHED_SQL, INCIDENTS_FROM_ENRICHED_SQL
-from requestlake.operators.lookups import ENRICHED_FROM_STAGED_SQL
+from requestlake.operators.lookups import COVERAGE_GAPS_FROM_STAGED_SQL, ENRICHED_FROM_STAGED_SQL
 from requestlake.operators.quality import (
     CHECK_SUMMARY_FROM_STAGED_SQL,
     DUPLICATE_IDS_FROM_STAGED_SQL,
@@ -253,3 +253,4 @@ RESOLUTION_HOURS_SQL = f"{INCIDENTS_CTE_SQL} {RESOLUTION_HOURS_FROM_INCIDENTS_SQ
 DUPLICATE_IDS_SQL = f"{LAKE_CTE_SQL} {DUPLICATE_IDS_FROM_STAGED_SQL}"
 NULL_VIOLATIONS_SQL = f"{LAKE_CTE_SQL} {NULL_VIOLATIONS_FROM_STAGED_SQL}"
 CHECK_SUMMARY_SQL = f"{LAKE_CTE_SQL} SELECT *, failures = 0 AS passed FROM ({CHECK_SUMMARY_FROM_STAGED_SQL})"
+COVERAGE_GAPS_SQL = f"{LAKE_CTE_SQL} {COVERAGE_GAPS_FROM_STAGED_SQL}"

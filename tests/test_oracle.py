@@ -34,6 +34,11 @@ CASES = [
     ("creation_time", profiles.created_time_profile, profiles.CREATION_TIME_PROFILE_SQL),
     ("exact_percentiles", profiles.resolution_hours_percentiles, profiles.EXACT_PERCENTILES_SQL),
     ("completeness", profiles.column_completeness_by_month, profiles.COLUMN_COMPLETENESS_SQL),
+    ("coverage_gaps", transform.lookup_coverage_gaps, transform.COVERAGE_GAPS_SQL),
+    ("top_problems", profiles.top_problems_per_borough_month, profiles.TOP_PROBLEMS_SQL),
+    ("month_over_month", profiles.month_over_month_change, profiles.MONTH_OVER_MONTH_SQL),
+    ("grid_density", profiles.incident_grid_density, profiles.GRID_DENSITY_SQL),
+    ("hotspots", profiles.repeat_location_hotspots, profiles.HOTSPOTS_SQL),
     ("scan_level", explore.scan_report_level, explore.SCAN_REPORT_LEVEL_SQL),
     ("agency_options", explore.dash_agency_options, explore.AGENCY_OPTIONS_SQL),
     ("date_bounds", explore.dash_date_bounds, explore.DATE_BOUNDS_SQL),
