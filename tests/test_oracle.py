@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from requestlake.operators import rounds, typing
-from requestlake.plans import explore, ingest, profiles, transform
+from requestlake.plans import explore, ingest, load, profiles, transform
 
 CASES = [
     ("scan_lake", transform.scan_lake, transform.SCAN_LAKE_SQL),
@@ -35,6 +35,8 @@ CASES = [
     ("exact_percentiles", profiles.resolution_hours_percentiles, profiles.EXACT_PERCENTILES_SQL),
     ("completeness", profiles.column_completeness_by_month, profiles.COLUMN_COMPLETENESS_SQL),
     ("coverage_gaps", transform.lookup_coverage_gaps, transform.COVERAGE_GAPS_SQL),
+    ("round_statuses", load.load_backfill, load.ROUND_STATUSES_SQL),
+    ("full_backfill", load.full_backfill, load.FULL_BACKFILL_SQL),
     ("top_problems", profiles.top_problems_per_borough_month, profiles.TOP_PROBLEMS_SQL),
     ("month_over_month", profiles.month_over_month_change, profiles.MONTH_OVER_MONTH_SQL),
     ("grid_density", profiles.incident_grid_density, profiles.GRID_DENSITY_SQL),
