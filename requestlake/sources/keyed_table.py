@@ -5,7 +5,8 @@ Layout under ``root``:
 * ``delta/batch_id=N`` -- the records of merge batch N, written with overwrite,
   so applying batch N again replaces it instead of adding it twice;
 * ``snapshot/v=N`` -- the compacted table as of batch N;
-* ``_manifest`` -- one row per finished snapshot.
+* ``_manifest`` -- one row per finished snapshot;
+* ``_merged`` -- one row per merged batch id.
 
 Reading applies the latest-version rule to the newest snapshot plus every
 batch after it, so a merge costs one write of the batch, and compaction
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from requestlake.operators.history import latest_versions
 
 _MANIFEST = T.StructType([T.StructField("version", T.LongType()), T.StructField("last_batch", T.LongType())])
+_MERGED = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 class KeyedTable:
@@ -53,6 +55,12 @@ class KeyedTable:
         """Merge ``records`` as batch ``batch_id`` (re-merging the same id replaces it)."""
         rows = records.where(F.col(self.key).isNotNull()).select(*self.schema.fieldNames())
         rows.write.mode("overwrite").parquet(f"{self.root}/delta/batch_id={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], _MERGED).write.mode("append").parquet(f"{self.root}/_merged")
+
+    def last_merged(self) -> int | None:
+        """Largest batch id merged so far, or None."""
+        merged = self._read_or_none(f"{self.root}/_merged", _MERGED)
+        return None if merged is None else merged.agg(F.max("batch_id")).first()[0]
 
     def _deltas(self, after: int | None) -> DataFrame | None:
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
@@ -66,6 +74,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The keyed table: one row per key, its latest version."""
         snap = self.latest_snapshot()
+        if snap is not None and (self.last_merged() or 0) <= snap[1]:
+            # Nothing merged after the snapshot: it already holds one row per key.
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot/v={snap[0]}")
         parts = []
         if snap is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot/v={snap[0]}"))
