@@ -159,3 +159,34 @@ def month_window_filter(typed: DataFrame) -> DataFrame:
         (F.col("created_date") >= start.cast("timestamp_ntz"))
         & (F.col("created_date") < F.add_months(start, 1).cast("timestamp_ntz"))
     )
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Statements over a ``typed`` relation of typed records; versions tied on pull time and file are
+# ordered by value with NULL smallest, as the grouped minimum and maximum above order them.
+
+STATE_CHANGES_FROM_TYPED_SQL = """
+SELECT unique_key, first_pulled_at, last_pulled_at, first_status, last_status, closed_later FROM (
+  SELECT f.unique_key, f.pulled_at AS first_pulled_at, l.pulled_at AS last_pulled_at,
+         f.status AS first_status, l.status AS last_status,
+         f.closed_date IS NULL AND l.closed_date IS NOT NULL AS closed_later
+  FROM (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY pulled_at, file_id,
+                                      status ASC NULLS FIRST, closed_date ASC NULLS FIRST) AS rn
+        FROM typed WHERE unique_key IS NOT NULL) f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY pulled_at DESC, file_id DESC,
+                                      status DESC NULLS LAST, closed_date DESC NULLS LAST) AS rn
+        FROM typed WHERE unique_key IS NOT NULL) l
+    ON f.unique_key = l.unique_key AND f.rn = 1 AND l.rn = 1
+  WHERE f.pulled_at < l.pulled_at)
+"""
+
+LATE_ARRIVALS_FROM_TYPED_SQL = """
+SELECT e.load_month, e.unique_key, e.pulled_at AS first_seen_at, fp.month_first_pull_at, e.created_date,
+       date_sub('hour', e.created_date, e.pulled_at) AS lag_hours
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_month, unique_key
+                               ORDER BY pulled_at, file_id DESC, created_date ASC NULLS FIRST) AS rn
+  FROM ok) e
+JOIN (SELECT load_month, min(pulled_at) AS month_first_pull_at FROM ok GROUP BY load_month) fp USING (load_month)
+WHERE e.rn = 1 AND e.pulled_at > fp.month_first_pull_at
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import history, rounds, typing
+from requestlake.operators.typing import TYPED_RECORDS_SQL
 from requestlake.schemas import TYPED_SCHEMA
 from requestlake.sources.keyed_table import KeyedTable
 from requestlake.sources import tables
@@ -47,3 +48,12 @@ def reload_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     passing = rounds.pull_rounds(ef, landed).where("passes").select("load_month", "pulled_at")
     recs = rounds.round_records(ef, landed)
     return history.reload_differences(recs, passing, ef.count())
+
+
+# ------------------------------------------------------------------ the same rules as DuckDB SQL
+# Full statements over views named after the tables.
+STATE_CHANGES_SQL = f"WITH typed AS ({TYPED_RECORDS_SQL}) {history.STATE_CHANGES_FROM_TYPED_SQL}"
+LATE_ARRIVALS_SQL = (
+    f"WITH typed AS ({TYPED_RECORDS_SQL}), ok AS (SELECT * FROM typed WHERE unique_key IS NOT NULL AND file_id IN "
+    f"(SELECT file_id FROM extract_files WHERE http_status = 200)) {history.LATE_ARRIVALS_FROM_TYPED_SQL}"
+)

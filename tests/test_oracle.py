@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from requestlake.operators import rounds, typing
-from requestlake.plans import explore, ingest, load, profiles, transform
+from requestlake.plans import explore, history, ingest, load, profiles, transform
 
 CASES = [
     ("scan_lake", transform.scan_lake, transform.SCAN_LAKE_SQL),
@@ -36,6 +36,8 @@ CASES = [
     ("completeness", profiles.column_completeness_by_month, profiles.COLUMN_COMPLETENESS_SQL),
     ("coverage_gaps", transform.lookup_coverage_gaps, transform.COVERAGE_GAPS_SQL),
     ("round_statuses", load.load_backfill, load.ROUND_STATUSES_SQL),
+    ("state_changes", history.ticket_state_changes, history.STATE_CHANGES_SQL),
+    ("late_arrivals", history.late_ticket_arrivals, history.LATE_ARRIVALS_SQL),
     ("full_backfill", load.full_backfill, load.FULL_BACKFILL_SQL),
     ("top_problems", profiles.top_problems_per_borough_month, profiles.TOP_PROBLEMS_SQL),
     ("month_over_month", profiles.month_over_month_change, profiles.MONTH_OVER_MONTH_SQL),
