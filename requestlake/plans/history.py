@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators import history, rounds, typing
 from requestlake.operators.typing import TYPED_RECORDS_SQL
-from requestlake.schemas import TYPED_SCHEMA
-from requestlake.sources.keyed_table import KeyedTable
+from requestlake.schemas import RAW_TICKET_COLUMNS, TYPED_SCHEMA
 from requestlake.sources import tables
+from requestlake.sources.keyed_table import KeyedTable
 from requestlake.workspace import run_dir
 
 
@@ -57,3 +57,36 @@ LATE_ARRIVALS_SQL = (
     f"WITH typed AS ({TYPED_RECORDS_SQL}), ok AS (SELECT * FROM typed WHERE unique_key IS NOT NULL AND file_id IN "
     f"(SELECT file_id FROM extract_files WHERE http_status = 200)) {history.LATE_ARRIVALS_FROM_TYPED_SQL}"
 )
+
+_TICKET_STRUCT_SQL = "struct_pack(" + ", ".join(f"{c} := t.{c}" for c in RAW_TICKET_COLUMNS) + ")"
+RELOAD_DIFF_SQL = f"""
+WITH r AS ({rounds.PULL_ROUNDS_SQL}),
+pr AS (
+  SELECT load_month, pulled_at, row_number() OVER (PARTITION BY load_month ORDER BY pulled_at) AS n,
+         lag(pulled_at) OVER (PARTITION BY load_month ORDER BY pulled_at) AS previous_pulled_at
+  FROM r WHERE passes),
+f AS (SELECT e.file_id, pr.load_month, pr.n FROM extract_files e JOIN pr USING (load_month, pulled_at)
+      WHERE e.http_status = 200),
+v AS (
+  SELECT f.load_month, f.n, t.unique_key, count(DISTINCT {_TICKET_STRUCT_SQL}) AS versions,
+         min({_TICKET_STRUCT_SQL}) AS lo
+  FROM ({TYPED_RECORDS_SQL}) t JOIN f USING (file_id)
+  WHERE t.unique_key IS NOT NULL
+  GROUP BY f.load_month, f.n, t.unique_key),
+p AS (
+  SELECT COALESCE(a.load_month, b.load_month) AS load_month, COALESCE(a.n, b.n + 1) AS n,
+         CASE WHEN b.unique_key IS NULL THEN 'added'
+              WHEN a.unique_key IS NULL THEN 'dropped'
+              WHEN a.versions > 1 OR b.versions > 1 OR a.lo IS DISTINCT FROM b.lo THEN 'changed'
+              ELSE 'unchanged' END AS state
+  FROM v a FULL OUTER JOIN v b
+    ON a.load_month = b.load_month AND a.n = b.n + 1 AND a.unique_key = b.unique_key)
+SELECT pr.load_month, pr.pulled_at, pr.previous_pulled_at,
+       count(*) FILTER (WHERE state = 'added') AS added,
+       count(*) FILTER (WHERE state = 'dropped') AS dropped,
+       count(*) FILTER (WHERE state = 'changed') AS changed,
+       count(*) FILTER (WHERE state = 'unchanged') AS unchanged
+FROM pr LEFT JOIN p ON p.load_month = pr.load_month AND p.n = pr.n
+WHERE pr.n > 1
+GROUP BY pr.load_month, pr.pulled_at, pr.previous_pulled_at
+"""

@@ -38,6 +38,7 @@ CASES = [
     ("round_statuses", load.load_backfill, load.ROUND_STATUSES_SQL),
     ("state_changes", history.ticket_state_changes, history.STATE_CHANGES_SQL),
     ("late_arrivals", history.late_ticket_arrivals, history.LATE_ARRIVALS_SQL),
+    ("reload_diff", history.reload_diff_report, history.RELOAD_DIFF_SQL),
     ("full_backfill", load.full_backfill, load.FULL_BACKFILL_SQL),
     ("top_problems", profiles.top_problems_per_borough_month, profiles.TOP_PROBLEMS_SQL),
     ("month_over_month", profiles.month_over_month_change, profiles.MONTH_OVER_MONTH_SQL),
