@@ -35,7 +35,8 @@ _SQL_NUM = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _SQL_POINT = rf"(?i)POINT\s*\(\s*({_SQL_NUM})\s+({_SQL_NUM})\s*\)\s*"
 
 
-def _sql_decimal(c: str) -> str:
+def decimal_sql(c: str) -> str:
+    """DuckDB expression casting a typed coordinate to decimal(38,9) as the staging layer does."""
     if c in ("latitude", "longitude"):
         return (
             f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL "
@@ -46,7 +47,7 @@ def _sql_decimal(c: str) -> str:
 
 _SQL_LON = f"try_cast(regexp_extract(location, '{_SQL_POINT}', 1) AS DOUBLE)"
 _SQL_LAT = f"try_cast(regexp_extract(location, '{_SQL_POINT}', 2) AS DOUBLE)"
-_SQL_LOCATION = (
+LOCATION_SQL = (
     f"CASE WHEN regexp_full_match(location, '{_SQL_POINT}') AND {_SQL_LON} BETWEEN -180 AND 180 "
     f"AND {_SQL_LAT} BETWEEN -90 AND 90 THEN struct_pack(longitude := {_SQL_LON}, latitude := {_SQL_LAT}) END AS location"
 )
@@ -54,9 +55,9 @@ _SQL_LOCATION = (
 
 def _sql_staged(name: str) -> str:
     if name in DECIMAL_COLUMNS:
-        return _sql_decimal(name)
+        return decimal_sql(name)
     if name == "location":
-        return _SQL_LOCATION
+        return LOCATION_SQL
     src = _SOURCE_OF.get(name, name)
     return f"{src} AS {name}" if src != name else name
 

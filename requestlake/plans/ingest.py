@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from requestlake.functions.metrics import month_key, month_start_from_key, window_bound_text
 from requestlake.operators import capping, lookups, rounds, typing
 from requestlake.operators.history import month_window_filter
+from requestlake.operators.rounds import LAKE_RECORDS_SQL
+from requestlake.operators.staging import LOCATION_SQL, decimal_sql
 from requestlake.operators.typing import TYPED_RECORDS_SQL
 from requestlake.sources import lake as lake_io
 from requestlake.sources import tables
@@ -154,3 +156,18 @@ SELECT * FROM ({TYPED_RECORDS_SQL}) t
 WHERE created_date >= strptime(load_month || '_01', '%Y_%m_%d')
   AND created_date < strptime(load_month || '_01', '%Y_%m_%d') + INTERVAL 1 MONTH
 """
+
+MONTH_CAP_SQL = f"""
+WITH lake AS ({LAKE_RECORDS_SQL})
+SELECT * EXCLUDE (rn, month_rows), month_rows > {DEFAULT_ROW_CAP} AS capped FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_month ORDER BY unique_key ASC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY load_month) AS month_rows
+  FROM lake)
+WHERE rn <= {DEFAULT_ROW_CAP}
+"""
+CAST_COORDINATES_SQL = (
+    f"WITH typed AS ({TYPED_RECORDS_SQL}) SELECT file_id, unique_key, "
+    + ", ".join(decimal_sql(c) for c in ["x_coordinate_state_plane", "y_coordinate_state_plane", "latitude", "longitude"])
+    + " FROM typed"
+)
+PARSE_LOCATIONS_SQL = f"WITH typed AS ({TYPED_RECORDS_SQL}) SELECT file_id, unique_key, {LOCATION_SQL} FROM typed"

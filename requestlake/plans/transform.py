@@ -254,3 +254,9 @@ DUPLICATE_IDS_SQL = f"{LAKE_CTE_SQL} {DUPLICATE_IDS_FROM_STAGED_SQL}"
 NULL_VIOLATIONS_SQL = f"{LAKE_CTE_SQL} {NULL_VIOLATIONS_FROM_STAGED_SQL}"
 CHECK_SUMMARY_SQL = f"{LAKE_CTE_SQL} SELECT *, failures = 0 AS passed FROM ({CHECK_SUMMARY_FROM_STAGED_SQL})"
 COVERAGE_GAPS_SQL = f"{LAKE_CTE_SQL} {COVERAGE_GAPS_FROM_STAGED_SQL}"
+DAY_PARTITIONS_SQL = f"{LAKE_CTE_SQL} SELECT CAST(created_date AS DATE) AS created_day, count(*) AS rows FROM staged GROUP BY ALL"
+FULL_REFRESH_SQL = (
+    f"{INCIDENTS_CTE_SQL}, monthly AS ({REPORT_MONTHLY_FROM_INCIDENTS_SQL}), annual AS ({REPORT_ANNUAL_FROM_INCIDENTS_SQL}) "
+    "SELECT 'incidents' AS table_name, count(*) AS rows FROM incidents "
+    "UNION ALL SELECT 'report_monthly', count(*) FROM monthly UNION ALL SELECT 'report_annual', count(*) FROM annual"
+)

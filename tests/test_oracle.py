@@ -39,6 +39,15 @@ CASES = [
     ("state_changes", history.ticket_state_changes, history.STATE_CHANGES_SQL),
     ("late_arrivals", history.late_ticket_arrivals, history.LATE_ARRIVALS_SQL),
     ("reload_diff", history.reload_diff_report, history.RELOAD_DIFF_SQL),
+    ("month_cap", ingest.limit_month_cap, ingest.MONTH_CAP_SQL),
+    ("cast_coordinates", ingest.fn_cast_numeric, ingest.CAST_COORDINATES_SQL),
+    ("parse_locations", ingest.fn_parse_location, ingest.PARSE_LOCATIONS_SQL),
+    ("month_replace", load.sink_month_replace, load.MONTH_REPLACE_SQL),
+    ("month_load", load.monthly_extract_load, load.MONTHLY_EXTRACT_LOAD_SQL),
+    ("year_load", load.year_backfill, load.YEAR_BACKFILL_SQL),
+    ("pending_months", load.load_pending_months, load.PENDING_MONTHS_SQL),
+    ("day_partitions", transform.sink_partitioned_clustered, transform.DAY_PARTITIONS_SQL),
+    ("full_refresh", transform.sink_full_refresh, transform.FULL_REFRESH_SQL),
     ("full_backfill", load.full_backfill, load.FULL_BACKFILL_SQL),
     ("top_problems", profiles.top_problems_per_borough_month, profiles.TOP_PROBLEMS_SQL),
     ("month_over_month", profiles.month_over_month_change, profiles.MONTH_OVER_MONTH_SQL),
