@@ -7,7 +7,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlake.llm import chunk_bpe, line_dedup, packing, personal_data, quality, syncmers, top_k
+from requestlake.llm import chunk_bpe, jaccard_join, line_dedup, packing, personal_data, quality, syncmers, top_k
 from requestlake.llm.common import TOKENIZER_FILE, read
 
 
@@ -60,3 +60,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
         personal_data.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose four-word shingles are 85 % alike."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents"), width=4, percent=85)
