@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,27 @@ def documents(df: DataFrame) -> DataFrame:
 def let(value, body):
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+class BitMap:
+    """A map of bounded size (4 MB) that tells which hashed keys are surely not in a table.
+
+    Tasks use it to leave rows out before a join; the join removes the others.
+    """
+
+    WORDS = 1 << 19
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @classmethod
+    def of(cls, keys: DataFrame, column: str) -> BitMap:
+        word = F.pmod(column, F.lit(cls.WORDS)).alias("w")
+        bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({column}, 40) & 63))")
+        found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+        bits = np.zeros(cls.WORDS, np.int64)
+        bits[found["w"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+        return cls(bits)
+
+    def may_hold(self, key: int) -> bool:
+        return bool(int(self.bits[key % self.WORDS]) >> ((key % 2**64) >> 40 & 63) & 1)

@@ -30,43 +30,17 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from requestlake.llm.common import stored
+from requestlake.llm.common import BitMap, stored
 from requestlake.llm.components import components
+from requestlake.llm.hashing import Ranges, U, mix
 
 PIECE_NODES = 2_000  # documents compared in one task
 BUCKET_PARTS = 4_000_000  # part hashes sorted in one task
 FLUSH_PARTS = 1_000_000
-MAP_WORDS = 1 << 19  # 64-bit words of the map of nodes that have company: 4 MB at any size
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-U = np.uint64
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers."""
-    x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> U(27))) * U(0x94D049BB133111EB)
-    return x ^ (x >> U(31))
-
-
-BYTE = mix(np.arange(1, 257, dtype=U))
 ODD = mix(np.arange(1000, 1064, dtype=U)) | U(1)
-_BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
-
-
-class Powers:
-    """Powers of the hash base and of its inverse, as far as texts have needed them."""
-
-    up = down = np.ones(1, U)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(cls.up):
-            size = 1 << n.bit_length()
-            grow = lambda f: np.cumprod(np.r_[U(1), np.full(size - 1, f, U)], dtype=U)
-            cls.up, cls.down = grow(_BASE), grow(_INVERSE)
-        return cls.up[:n], cls.down[:n]
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -77,9 +51,7 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     start, end = edge[::2], edge[1::2]
     if not len(start):
         return np.zeros(0, U)
-    up, down = Powers.upto(len(b) + 1)
-    total = np.r_[U(0), np.cumsum(BYTE[b] * up[:-1], dtype=U)]
-    h = mix((total[end] - total[start]) * down[start] + (end - start).astype(U))
+    h = Ranges(b)(start, end)
     if len(h) < width:
         return mix(np.sum(h * ODD[: len(h)], dtype=U, keepdims=True) + U(len(h)))
     n = len(h) - width + 1
@@ -207,11 +179,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     A map of bounded size tells tasks which sets cannot be asked for; the join removes the others.
     """
-    word, bit = F.pmod("node", F.lit(MAP_WORDS)), F.expr("shiftleft(1L, int(shiftrightunsigned(node, 40) & 63))")
-    found = nodes.groupBy(word.alias("w")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(MAP_WORDS, np.int64)
-    bits[found["w"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.view(U))
+    shared = docs.sparkSession.sparkContext.broadcast(BitMap.of(nodes, "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -220,7 +188,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             for _, text in _texts([batch]):
                 s = shingles(text, width)
                 node = node_of(s)
-                if len(s) and known[node % MAP_WORDS] >> U((node % 2**64) >> 40 & 63) & U(1):
+                if len(s) and known.may_hold(node):
                     out[node] = s.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.list_(pa.int64()))], names=["node", "s"])
 

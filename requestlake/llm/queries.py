@@ -7,7 +7,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlake.llm import chunk_bpe, jaccard_join, line_dedup, packing, personal_data, quality, syncmers, top_k
+from requestlake.llm import chunk_bpe, jaccard_join, line_dedup, packing, personal_data, quality, repeated_bytes, syncmers, top_k
 from requestlake.llm.common import TOKENIZER_FILE, read
 
 
@@ -65,3 +65,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose four-word shingles are 85 % alike."""
     return jaccard_join.near_duplicates(read(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur again."""
+    cut = repeated_bytes.drop_repeated_bytes(read(spark, data_dir, "documents"), width=400)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
