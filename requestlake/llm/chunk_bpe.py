@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,9 +29,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 HASH_BYTES = 16
-CHUNK_WORDS = 64  # a chunk has so many words on average
-KEPT_WORDS = 500_000
+CHUNK_WORDS = 128  # a chunk has so many words on average
+KEPT_WORDS = 700_000
 KEPT_CHUNK_BYTES = 48_000_000
+MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -63,6 +65,9 @@ class ChunkEncoder:
         self.chunk_bytes = 0
         one, two, both = self.whole([b"a", b" b", b"a \n b"])
         self.drops_space = one + two == both and self.whole([b"b"])[0] == two
+        apart = self.whole([b"Ab.", b"aB,", b"ab .", b"ab ,"])
+        self.plain_forms = self.drops_space and apart[:2] == apart[2:]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -70,7 +75,7 @@ class ChunkEncoder:
 
     def by_words(self, texts: list[bytes]) -> list[bytes]:
         """For tokenizers that drop white space: the ids of each text's words in a row."""
-        split = [t.split() for t in texts]
+        split = [self._forms(t).split() for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         new = list(set().union(*split).difference(self.words))
@@ -79,6 +84,19 @@ class ChunkEncoder:
             self.words.update(zip(part, self.whole(part)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
+    def _forms(self, text: bytes) -> bytes:
+        """The text with fewer different words and the same ids: in lower case, with stops and commas apart.
+
+        Only for tokenizers that ignore case and part these marks from a word
+        themselves, and not where lower case would spell a special token.
+        """
+        if not self.plain_forms:
+            return text
+        lower = text.lower()
+        if any(t in lower for t in self.special):
+            return text
+        return MARK.sub(rb" \1", lower)
+
     def plain(self, texts: list[bytes]) -> list[bytes]:
         return self.by_words(texts) if self.drops_space else self.whole(texts)
 
