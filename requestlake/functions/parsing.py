@@ -2,7 +2,8 @@
 
 Every parser is a plain Spark expression (regex guard plus ``try_cast``), so
 typing stays inside whole-stage code generation and never leaves the JVM.
-A value that does not parse becomes NULL and its row is kept.
+A value that does not parse becomes NULL and its row is kept.  Patterns end with
+``\\z``, since ``$`` would also match before a last line break.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from requestlake.schemas import COORDINATE_DECIMAL, NULL_TOKENS
 
 # Date text the extract writes: ISO date, a literal T, time, optional milliseconds.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?\z"
 # Whole number: optional sign and decimal digits, nothing else (no spaces, no separators).
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # WKT point: POINT (lon lat), any letter case, optional spaces around the parentheses.
 POINT_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-POINT_PATTERN = rf"(?i)^POINT\s*\(\s*({POINT_NUMBER})\s+({POINT_NUMBER})\s*\)\s*$"
+POINT_PATTERN = rf"(?i)^POINT\s*\(\s*({POINT_NUMBER})\s+({POINT_NUMBER})\s*\)\s*\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from requestlake.functions.metrics import report_month, resolution_hours
 from requestlake.operators.sizing import bounded_broadcast
 
-# Model levels from the most specific to the global fallback; a level is used when it saw enough closed incidents.
+# Model levels from the most specific to all incidents.
 MODEL_LEVELS = [
     ("agency_problem_borough", ["agency", "problem", "borough"]),
     ("agency_problem", ["agency", "problem"]),
     ("agency", ["agency"]),
     ("all", []),
 ]
-MIN_TRAINING_INCIDENTS = 5
+# A group's mean counts as much as that of its parent level once it has this many closed incidents.
+PARENT_WEIGHT = 5.0
 
 
 def training_rows(incidents: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def training_rows(incidents: DataFrame) -> DataFrame:
     return incidents.where((F.col("status") == "Closed") & h.isNotNull() & (h >= 0)).withColumn("hours", h)
 
 
-def fit_resolution_model(train: DataFrame, min_count: int = MIN_TRAINING_INCIDENTS) -> DataFrame:
-    """Mean resolution hours per level and group key, kept where the group has ``min_count`` incidents.
+def fit_resolution_model(train: DataFrame) -> DataFrame:
+    """Mean resolution hours and number of incidents per level and group key.
 
     One row per (level, key): the model is bounded by the distinct attribute
     combinations, not by incidents.
@@ -40,8 +41,7 @@ def fit_resolution_model(train: DataFrame, min_count: int = MIN_TRAINING_INCIDEN
         agg = train.groupBy(key.alias("key")).agg(
             F.avg("hours").alias("mean_hours"), F.count(F.lit(1)).alias("support")
         )
-        floor = 1 if not cols else min_count
-        parts.append(agg.where(F.col("support") >= floor).withColumn("level", F.lit(level)))
+        parts.append(agg.withColumn("level", F.lit(level)))
     model = parts[0]
     for p in parts[1:]:
         model = model.unionByName(p)
@@ -49,25 +49,39 @@ def fit_resolution_model(train: DataFrame, min_count: int = MIN_TRAINING_INCIDEN
 
 
 def predict_resolution(rows: DataFrame, model: DataFrame, model_bound: int) -> DataFrame:
-    """Predicted hours for each row from the most specific model level that knows its attributes."""
+    """Predicted hours for each row: its groups' means, each drawn towards its parent level by lack of support.
+
+    ``basis`` is the most specific level that knows the row's attributes.
+    """
     m = bounded_broadcast(model, model_bound)
     out = rows
     for level, cols in MODEL_LEVELS:
         key = F.to_json(F.struct(*[F.col(c) for c in cols])) if cols else F.lit("{}")
         lm = m.where(F.col("level") == level).select(
-            F.col("key").alias(f"_k_{level}"), F.col("mean_hours").alias(f"_h_{level}")
+            F.col("key").alias(f"_k_{level}"), F.col("mean_hours").alias(f"_h_{level}"), F.col("support").alias(f"_n_{level}")
         )
         out = out.withColumn(f"_key_{level}", key).join(lm, F.col(f"_key_{level}") == F.col(f"_k_{level}"), "left")
-    predicted = F.coalesce(*[F.col(f"_h_{lv}") for lv, _ in MODEL_LEVELS])
+    predicted = F.col(f"_h_{MODEL_LEVELS[-1][0]}")
+    for lv, _ in reversed(MODEL_LEVELS[:-1]):
+        mean, n = F.col(f"_h_{lv}"), F.col(f"_n_{lv}")
+        predicted = F.when(mean.isNull(), predicted).otherwise(
+            (n * mean + PARENT_WEIGHT * predicted) / (n + PARENT_WEIGHT)
+        )
     basis = F.coalesce(*[F.when(F.col(f"_h_{lv}").isNotNull(), F.lit(lv)) for lv, _ in MODEL_LEVELS])
-    helper = [c for c in out.columns if c.startswith("_key_") or c.startswith("_k_") or c.startswith("_h_")]
+    helper = [c for c in out.columns if c.startswith("_key_") or c.startswith("_k_") or c.startswith("_h_") or c.startswith("_n_")]
     return out.withColumn("predicted_hours", predicted).withColumn("basis", basis).drop(*helper)
 
 
-def open_incident_predictions(incidents: DataFrame, min_count: int = MIN_TRAINING_INCIDENTS) -> DataFrame:
-    """Predicted resolution hours and expected closing time for every incident without a closing time."""
-    model = fit_resolution_model(training_rows(incidents), min_count)
-    open_rows = incidents.where(F.col("closed_date").isNull() & F.col("ticket_id").isNotNull()).select(
+def open_incidents(incidents: DataFrame) -> DataFrame:
+    """Incidents with neither a closing time nor a closed status, in any spelling."""
+    closed = F.coalesce(F.lower(F.trim("status")) == "closed", F.lit(False))
+    return incidents.where(F.col("closed_date").isNull() & ~closed & F.col("ticket_id").isNotNull())
+
+
+def open_incident_predictions(incidents: DataFrame) -> DataFrame:
+    """Predicted resolution hours and expected closing time for every open incident."""
+    model = fit_resolution_model(training_rows(incidents))
+    open_rows = open_incidents(incidents).select(
         "ticket_id", "agency", "problem", "borough", "created_date", "status"
     )
     bound = model.count()
@@ -99,24 +113,24 @@ def monthly_volume(incidents: DataFrame) -> DataFrame:
 def forecast_volume(volume: DataFrame, last_month, horizon: int = 3) -> DataFrame:
     """Forecast incidents for the ``horizon`` months after ``last_month`` per borough and problem.
 
-    Each forecast blends the mean of the last three months with the same
-    calendar month one year earlier (seasonal naive); when the seasonal value
-    is missing the recent mean is used alone.  Months without incidents count
-    as zero.  Work is per series and bounded by the calendar.
+    Each forecast blends the mean of the last three months with the mean of
+    the same calendar month over all earlier years; without such a month the
+    recent mean is used alone.  Months without incidents count as zero.  A NULL
+    borough or problem is a series like any other.  Work is per series and
+    bounded by the calendar.
     """
     last = F.lit(last_month).cast("date")
-    recent = volume.where(
-        (F.col("month") > F.add_months(last, -3)) & (F.col("month") <= last)
-    ).groupBy("borough", "problem").agg((F.sum("incidents") / F.lit(3.0)).alias("recent_mean"))
-    series = volume.select("borough", "problem").distinct()
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    targets = series.select("borough", "problem", steps).withColumn("forecast_month", F.add_months(last, F.col("step")))
-    seasonal = volume.select(
-        "borough", "problem", F.add_months("month", 12).alias("forecast_month"), F.col("incidents").alias("seasonal")
-    )
-    joined = targets.join(seasonal, ["borough", "problem", "forecast_month"], "left").join(
-        recent, ["borough", "problem"], "left"
+    known = volume.where(F.col("month") <= last)
+    recent = F.sum(F.when(F.col("month") > F.add_months(last, -3), F.col("incidents"))) / 3.0
+    series = known.groupBy("borough", "problem").agg(
+        recent.alias("recent_mean"),
+        F.collect_list(F.struct(F.month("month").alias("m"), "incidents")).alias("history"),  # one entry a month
     )
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    targets = series.select("*", steps).withColumn("forecast_month", F.add_months(last, F.col("step")))
+    same = F.filter("history", lambda h: h["m"] == F.month("forecast_month"))
+    total = F.aggregate(same, F.lit(0).cast("long"), lambda t, h: t + h["incidents"])
+    joined = targets.withColumn("seasonal", F.when(F.size(same) > 0, total / F.size(same)))
     recent_mean = F.coalesce(F.col("recent_mean"), F.lit(0.0))
     forecast = F.when(F.col("seasonal").isNotNull(), (recent_mean + F.col("seasonal")) / 2.0).otherwise(recent_mean)
     return joined.select(
@@ -136,7 +150,7 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+"
 def normalised_sentence(c):
     """Lower case, inner white space as one space, without trailing punctuation or spaces."""
     text = F.lower(F.regexp_replace(c, r"[\s\u00A0]+", " "))
-    return F.trim(F.regexp_replace(text, r"[\s.!?;:,]+$", ""))
+    return F.trim(F.regexp_replace(text, r"[\s.!?;:,]+\z", ""))
 
 
 def resolution_topics(records: DataFrame) -> DataFrame:

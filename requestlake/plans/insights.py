@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from requestlake.operators import insights
 from requestlake.operators.rounds import DEFAULT_AS_OF
 from requestlake.plans.transform import lake, report_incidents
+from requestlake.sources.lake import write_and_read
+from requestlake.workspace import run_dir
 
 
 def resolution_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted resolution hours for every open incident, learned from closed incidents."""
-    return insights.open_incident_predictions(report_incidents(spark, data_dir))
+    incidents = write_and_read(spark, report_incidents(spark, data_dir), run_dir(spark, "incidents"))
+    return insights.open_incident_predictions(incidents)
 
 
 def complaint_volume_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

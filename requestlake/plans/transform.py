@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestlake.operators.incidents import DUPLICATE_COUNTS_FROM_ENRICHED_SQL, INCIDENTS_FROM_ENRICHED_SQL
-from requestlake.operators.lookups import COVERAGE_GAPS_FROM_STAGED_SQL, ENRICHED_FROM_STAGED_SQL
+from requestlake.operators.lookups import COVERAGE_GAPS_FROM_STAGED_SQL
 from requestlake.operators.quality import (
     CHECK_SUMMARY_FROM_STAGED_SQL,
     DUPLICATE_IDS_FROM_STAGED_SQL,
@@ -42,32 +42,46 @@ log = logging.getLogger(__name__)
 # ---------------------------------------------------------------- building blocks
 
 
-def lake(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    """Typed records of each month's published round."""
+def lake(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, lake_path: str | None = None
+) -> DataFrame:
+    """Typed records of each month's published round, from the lake at ``lake_path`` where a load has stored one."""
+    if lake_path is not None:
+        return lake_io.read_lake(spark, lake_path)
     return lake_records(tables.extract_files(spark, data_dir), tables.landed_requests(spark, data_dir), as_of)
 
 
-def staged(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    return staging.stage_tickets(lake(spark, data_dir, as_of))
+def staged(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, lake_path: str | None = None
+) -> DataFrame:
+    return staging.stage_tickets(lake(spark, data_dir, as_of, lake_path))
 
 
-def enriched(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+def enriched(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, lake_path: str | None = None
+) -> DataFrame:
     return lookups.enrich(
-        staged(spark, data_dir, as_of),
+        staged(spark, data_dir, as_of, lake_path),
         tables.agency_details(spark, data_dir),
         tables.housing_details(spark, data_dir),
     )
 
 
 def incidents(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, columns: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime | None = DEFAULT_AS_OF,
+    columns: list[str] | None = None,
+    lake_path: str | None = None,
 ) -> DataFrame:
-    return inc.incidents_from_enriched(enriched(spark, data_dir, as_of), columns)
+    return inc.incidents_from_enriched(enriched(spark, data_dir, as_of, lake_path), columns)
 
 
-def report_incidents(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+def report_incidents(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF, lake_path: str | None = None
+) -> DataFrame:
     """Incidents narrowed to the report columns: the reports' input without the wide text columns."""
-    return incidents(spark, data_dir, as_of, inc.REPORT_COLUMNS)
+    return incidents(spark, data_dir, as_of, inc.REPORT_COLUMNS, lake_path)
 
 
 def incidents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +115,8 @@ def join_housing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched row with the number of ticket rows reporting the same incident."""
-    return inc.duplicate_counts(enriched(spark, data_dir))
+    rows = lake_io.write_and_read(spark, enriched(spark, data_dir), run_dir(spark, "enriched"))
+    return inc.duplicate_counts(rows)
 
 
 def window_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +134,15 @@ def fn_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.incident_resolution_hours(report_incidents(spark, data_dir))
 
 
-def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_monthly(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Monthly performance report, written as a full refresh and read back."""
-    rpt = reports.report_monthly(report_incidents(spark, data_dir))
+    rpt = reports.report_monthly(report_incidents(spark, data_dir, lake_path=lake_path))
     return lake_io.write_and_read(spark, rpt, run_dir(spark, "report_monthly"))
 
 
-def report_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_annual(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Annual performance report, written as a full refresh and read back."""
-    rpt = reports.report_annual(report_incidents(spark, data_dir))
+    rpt = reports.report_annual(report_incidents(spark, data_dir, lake_path=lake_path))
     return lake_io.write_and_read(spark, rpt, run_dir(spark, "report_annual"))
 
 
@@ -151,20 +166,23 @@ def lookup_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.coverage_gaps(staged(spark, data_dir), tables.agency_details(spark, data_dir))
 
 
-def build_all(spark: SparkSession, data_dir: str, out_dir: str, day_partitions: bool = True) -> dict[str, DataFrame]:
+def build_all(
+    spark: SparkSession, data_dir: str, out_dir: str, day_partitions: bool = True, lake_path: str | None = None
+) -> dict[str, DataFrame]:
     """Rebuild staging, incidents and both reports under ``out_dir`` in full; run the checks.
 
     Staging is written partitioned by creation day and sorted by problem and
-    borough inside each partition; incidents are written once and read back,
-    so both reports reuse them instead of recomputing the enrichment.  The
+    borough inside each partition.  Every later step starts from a table that was
+    written before it: incidents and checks from staging, reports from incidents.  The
     checks run on the staging rows after the build; failures are logged and
     block nothing.
     """
-    stg = staged(spark, data_dir)
+    stg = staged(spark, data_dir, lake_path=lake_path)
     if day_partitions:
         write_staging_partitioned(stg, f"{out_dir}/staging")
+        stg = read_staging_partitioned(spark, f"{out_dir}/staging").drop("created_day")
     else:
-        lake_io.write_table(stg, f"{out_dir}/staging")
+        stg = lake_io.write_and_read(spark, stg, f"{out_dir}/staging")
     ad = tables.agency_details(spark, data_dir)
     hd = tables.housing_details(spark, data_dir)
     inc_df = inc.incidents_from_enriched(lookups.enrich(stg, ad, hd))
@@ -184,9 +202,9 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str, day_partitions:
     }
 
 
-def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_build(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Full rebuild of staging, incidents and reports with checks; returns the monthly report."""
-    return build_all(spark, data_dir, run_dir(spark, "transform"))["report_monthly"]
+    return build_all(spark, data_dir, run_dir(spark, "transform"), lake_path=lake_path)["report_monthly"]
 
 
 def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,15 +255,13 @@ def sink_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Full statements over views named after the tables; the tests compare each job with its statement.
 
-# WITH prefixes defining ``lake`` and ``staged``, then ``enriched``, then ``incidents``.
+# WITH prefixes: ``lake`` and ``staged`` from the tables, ``incidents`` from a relation ``enriched`` of enriched tickets.
 LAKE_CTE_SQL = f"WITH lake AS ({LAKE_RECORDS_SQL}), staged AS ({STAGED_FROM_LAKE_SQL})"
-ENRICHED_CTE_SQL = f"{LAKE_CTE_SQL}, enriched AS ({ENRICHED_FROM_STAGED_SQL})"
-INCIDENTS_CTE_SQL = f"{ENRICHED_CTE_SQL}, incidents AS ({INCIDENTS_FROM_ENRICHED_SQL})"
+INCIDENTS_CTE_SQL = f"WITH incidents AS ({INCIDENTS_FROM_ENRICHED_SQL})"
 
 SCAN_LAKE_SQL = LAKE_RECORDS_SQL
 STAGE_TICKETS_SQL = f"{LAKE_CTE_SQL} SELECT * FROM staged"
-ENRICHED_TICKETS_SQL = f"{ENRICHED_CTE_SQL} SELECT * FROM enriched"
-DUPLICATE_COUNTS_SQL = f"{ENRICHED_CTE_SQL} {DUPLICATE_COUNTS_FROM_ENRICHED_SQL}"
+DUPLICATE_COUNTS_SQL = DUPLICATE_COUNTS_FROM_ENRICHED_SQL
 INCIDENTS_SQL = f"{INCIDENTS_CTE_SQL} SELECT * FROM incidents"
 REPORT_MONTHLY_SQL = f"{INCIDENTS_CTE_SQL} {REPORT_MONTHLY_FROM_INCIDENTS_SQL}"
 REPORT_ANNUAL_SQL = f"{INCIDENTS_CTE_SQL} {REPORT_ANNUAL_FROM_INCIDENTS_SQL}"

@@ -6,10 +6,10 @@ Layout under ``root``:
   so applying batch N again replaces it instead of adding it twice;
 * ``snapshot/v=N`` -- the compacted table as of batch N;
 * ``_manifest`` -- one row per finished snapshot;
-* ``_merged`` -- one row per merged batch id.
+* ``_merged`` -- one row per merge: the batch id and the snapshot of that time.
 
 Reading applies the latest-version rule to the newest snapshot plus every
-batch after it, so a merge costs one write of the batch, and compaction
+batch merged since, whatever its id, so a merge costs one write of the batch, and compaction
 (which rewrites the table) runs only when asked.  The rule is order- and
 repeat-insensitive, which makes merges idempotent and lets a stopped job
 resume by re-running its last batch.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from requestlake.operators.history import latest_versions
 
 _MANIFEST = T.StructType([T.StructField("version", T.LongType()), T.StructField("last_batch", T.LongType())])
-_MERGED = T.StructType([T.StructField("batch_id", T.LongType())])
+_MERGED = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("version", T.LongType())])
 
 
 class KeyedTable:
@@ -55,32 +55,39 @@ class KeyedTable:
         """Merge ``records`` as batch ``batch_id`` (re-merging the same id replaces it)."""
         rows = records.where(F.col(self.key).isNotNull()).select(*self.schema.fieldNames())
         rows.write.mode("overwrite").parquet(f"{self.root}/delta/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], _MERGED).write.mode("append").parquet(f"{self.root}/_merged")
+        snap = self.latest_snapshot()
+        self.spark.createDataFrame([(batch_id, snap[0] if snap else 0)], _MERGED).write.mode("append").parquet(f"{self.root}/_merged")
 
     def last_merged(self) -> int | None:
         """Largest batch id merged so far, or None."""
         merged = self._read_or_none(f"{self.root}/_merged", _MERGED)
         return None if merged is None else merged.agg(F.max("batch_id")).first()[0]
 
-    def _deltas(self, after: int | None) -> DataFrame | None:
+    def _merged_since(self, version: int) -> list[int]:
+        """Batches merged since snapshot ``version`` was written; few, as compaction starts the list anew."""
+        merged = self._read_or_none(f"{self.root}/_merged", _MERGED)
+        if merged is None:
+            return []
+        return [r[0] for r in merged.where(F.col("version") >= version).select("batch_id").distinct().collect()]
+
+    def _deltas(self, batches: list[int]) -> DataFrame | None:
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         deltas = self._read_or_none(f"{self.root}/delta", schema)
         if deltas is None:
             return None
-        if after is not None:
-            deltas = deltas.where(F.col("batch_id") > after)
-        return deltas.drop("batch_id")
+        return deltas.where(F.col("batch_id").isin(batches)).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The keyed table: one row per key, its latest version."""
         snap = self.latest_snapshot()
-        if snap is not None and (self.last_merged() or 0) <= snap[1]:
+        since = self._merged_since(snap[0] if snap else 0)
+        if snap is not None and not since:
             # Nothing merged after the snapshot: it already holds one row per key.
             return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot/v={snap[0]}")
         parts = []
         if snap is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot/v={snap[0]}"))
-        deltas = self._deltas(snap[1] if snap else None)
+        deltas = self._deltas(since)
         if deltas is not None:
             parts.append(deltas)
         if not parts:

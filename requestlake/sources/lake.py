@@ -46,7 +46,8 @@ def replace_months(
     replaced by an empty partition, so the stale rows of the earlier round go.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)

@@ -1,9 +1,17 @@
 """CSV extracts and lookup files written by the test, read back by header name."""
 
+import http.client
+import io
 import os
 import tempfile
+import urllib.error
+import urllib.parse
+import urllib.request
+
+import pytest
 
 from requestlake.schemas import RAW_TICKET_COLUMNS
+from requestlake.sources import monthly_api
 from requestlake.sources.csv_extract import read_extract_csv
 from requestlake.sources.monthly_api import MonthlyExtractSource, month_request_url, month_window
 from requestlake.sources.seeds import read_lookup_seeds
@@ -78,4 +86,53 @@ def test_month_requests_and_file_source(spark):
         .load()
     )
     got = sorted((r.load_month, r.unique_key, r.status) for r in df.collect())
-    assert got == [("2024_01", "1", "Closed"), ("2024_01", "2", "Open"), ("2024_02", "4", "Closed")]
+    assert got == [
+        ("2024_01", "1", "Closed"), ("2024_01", "2", "Open"), ("2024_01", "3", "Closed"), ("2024_02", "4", "Closed"),
+    ]
+
+
+def test_unknown_and_many_columns_lose_no_row(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    # Invented files: one names a column nobody knows, one has the known columns behind ninety others.
+    write(f"{root}/file_id=1/a.csv", "new_column,unique_key,status\nx,1,Open\ny,2,Closed\n")
+    others = ",".join(f"other_{i}" for i in range(90))
+    write(f"{root}/file_id=2/b.csv", f"{others},status,unique_key\n{',' * 90}Open,3\n")
+    got = sorted((r.file_id, r.unique_key, r.status) for r in read_extract_csv(spark, root).collect())
+    assert got == [(1, "1", "Open"), (1, "2", "Closed"), (2, "3", "Open")]
+
+
+def test_full_pages_are_followed_and_cut_downloads_resumed(monkeypatch):
+    # An invented endpoint of seven records that breaks off once in the middle of a page.
+    asked, broken = [], []
+
+    class Page(io.BytesIO):
+        def read1(self, n=-1):
+            data = super().read1(n)
+            if not data and not broken and len(asked) == 2:
+                broken.append(1)
+                raise http.client.IncompleteRead(b"")
+            return data
+
+        read = read1
+
+    def urlopen(url, timeout):
+        query = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
+        start, n = int(query["$offset"][0]), int(query["$limit"][0])
+        asked.append(start)
+        n = 1 if len(asked) == 2 else n
+        return Page(("unique_key\n" + "".join(f"{i}\n" for i in range(start, min(7, start + n)))).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    rows = monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 3, 3, 1, 0.0)
+    assert [r["unique_key"] for r in rows] == [str(i) for i in range(7)]
+    assert asked[:3] == [0, 3, 4]
+
+    def missing(url, timeout):
+        asked.append(url)
+        raise urllib.error.HTTPError(url, 404, "not found", {}, None)
+
+    asked.clear()
+    monkeypatch.setattr(urllib.request, "urlopen", missing)
+    with pytest.raises(RuntimeError):
+        list(monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 3, 3, 1, 0.0))
+    assert len(asked) == 1

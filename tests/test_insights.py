@@ -21,7 +21,8 @@ def test_model_beats_the_global_mean_on_held_out_incidents(spark, sf001):
 def test_every_open_incident_gets_a_prediction(spark, sf001):
     inc = transform.report_incidents(spark, sf001)
     pred = insights.open_incident_predictions(inc)
-    assert pred.count() == inc.where(F.col("closed_date").isNull() & F.col("ticket_id").isNotNull()).count()
+    assert pred.count() == insights.open_incidents(inc).count()
+    assert pred.where(F.lower(F.trim("status")) == "closed").count() == 0
     assert pred.where(F.col("predicted_hours").isNull()).count() == 0
 
 
@@ -38,6 +39,12 @@ def test_forecast_on_invented_series(spark):
     assert got[("seasonal", 1)] == (10.0 + 100.0) / 2
 
 
+def test_forecast_keeps_series_without_a_borough(spark):
+    rows = [(dt.date(2023, m, 1), None, None, 10) for m in range(1, 13)]  # an invented steady series
+    vol = spark.createDataFrame(rows, "month date, borough string, problem string, incidents long")
+    assert {r.forecast_incidents for r in insights.forecast_volume(vol, dt.date(2023, 12, 1)).collect()} == {10.0}
+
+
 def test_topics_count_every_sentence(spark):
     # Invented resolution texts.
     df = spark.createDataFrame(
