@@ -23,7 +23,9 @@ each by their own text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ from requestlake.llm.components import components
 from requestlake.llm.hashing import Ranges, U, mix
 
 PIECE_NODES = 2_000  # documents compared in one task
-BUCKET_PARTS = 4_000_000  # part hashes sorted in one task
-FLUSH_PARTS = 1_000_000
+BUCKET_PARTS = 1_000_000  # part hashes sorted in one task
+FLUSH_PARTS = 300_000
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -71,6 +73,20 @@ def size_class(n: int, percent: int) -> int:
     return int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
 
 
+@lru_cache(maxsize=None)
+def part_count(c: int, percent: int) -> tuple[int, int]:
+    """For sets of class ``c`` and the next: the most differences of a linked pair, and the number of parts.
+
+    There are twice as many spare parts as the smallest of these sets leaves empty on average.
+    """
+    growth, spare = 100 / percent, 0
+    most = int((100 - percent) / (100 + percent) * (growth ** (c + 1) + growth ** (c + 2)) + 1e-6)
+    for _ in range(8):
+        parts = most + 1 + spare
+        spare = min(most, int(2 * parts * math.exp(-(growth**c) / parts)))
+    return most, most + 1 + spare
+
+
 def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's parts, for its own size class and the one below.
 
@@ -79,13 +95,11 @@ def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
     leave too few is cut anew with another salt, as its partner then is too,
     unless the two already share a part that is not empty.
     """
-    own, growth, out = size_class(len(s), percent), 100 / percent, []
+    own, out = size_class(len(s), percent), []
     for c in (own, own - 1):
-        largest = growth ** (c + 1) + growth ** (c + 2)
-        most = int((100 - percent) / (100 + percent) * largest + 1e-6)
+        most, parts = part_count(c, percent)
         if most == 0:
             continue  # only equal sets link
-        parts = most + 1 + most // 50
         for salt in range(12):
             x = s if salt == 0 else np.sort(mix(s + U(salt)))
             cut = np.searchsorted(x, (np.arange(parts) * (2.0**64 / parts)).astype(U))
