@@ -108,17 +108,19 @@ def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, supp
     ``mentions`` has one row per seed or number-like token; ``words`` counts every word of the corpus.
     """
     contexts = mentions.where("before != ''").groupBy("before", "token").agg(F.max("kind").alias("kind"), F.count("*").alias("n"))
-    total = words.join(contexts.select("before").distinct(), "before", "left_semi")
-    contexts = stored(contexts.join(total, "before"), "contexts")
+    contexts = stored(contexts, "contexts")
+    totals = stored(words.join(contexts.select("before").distinct(), "before", "left_semi"), "totals")
     known = stored(contexts.where("kind is not null").groupBy("token").agg(F.max("kind").alias("known")), "known")
     n = known.count()
     for _ in range(rounds):
         seen = contexts.join(known, "token")
         scores = seen.groupBy("before").agg(
-            F.sum("n").alias("hits"), F.count("*").alias("distinct"), F.max("total").alias("total"), F.mode("known", True).alias("as_kind")
+            F.sum("n").alias("hits"), F.count("*").alias("distinct"), F.mode("known", True).alias("as_kind")
         )
-        trusted = scores.where((F.col("distinct") >= support) & (F.col("hits") >= confidence * F.col("total")))
-        found = contexts.where("kind is null").join(trusted.select("before", "as_kind"), "before")
+        # Totals meet one row per word, never the many tokens that follow a common word.
+        scores = scores.where(F.col("distinct") >= support).join(totals, "before")
+        trusted = stored(scores.where(F.col("hits") >= confidence * F.col("total")).select("before", "as_kind"), "trusted")
+        found = contexts.where("kind is null").join(trusted, "before")
         found = found.groupBy("token").agg(F.min("as_kind").alias("known"))
         known = stored(known.unionByName(found).groupBy("token").agg(F.min("known").alias("known")), "known")
         before, n = n, known.count()
