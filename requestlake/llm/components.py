@@ -20,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        # Written first: the join with a table of its own is one that adaptive execution splits at a node with many links.
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "smallest-neighbours")
         above = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = above.groupBy("u").agg(F.min("v").alias("m"))
         moved = above.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))

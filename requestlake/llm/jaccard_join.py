@@ -211,7 +211,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links that connect the sets of one piece, each pair being compared exactly."""
+    """Links from the sets of one piece to the smallest node of their component, each pair being compared exactly."""
 
     def run(table: pa.Table) -> pa.Table:
         column = table.column("s").combine_chunks()
@@ -221,7 +221,7 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
         by_shingle = owner[np.argsort(number, kind="stable")]
         count = np.bincount(number)
         begin = np.r_[0, np.cumsum(count)]
-        at, label, out = np.r_[0, np.cumsum(size)], np.arange(len(node)), []
+        at, label = np.r_[0, np.cumsum(size)], np.arange(len(node))
         for i in range(len(node)):
             own = number[at[i] : at[i + 1]]
             own = own[count[own] > 1]
@@ -231,12 +231,12 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
             skip = np.repeat(begin[own] - np.r_[0, np.cumsum(n)[:-1]], n)
             common = np.bincount(by_shingle[skip + np.arange(n.sum())], minlength=len(node))
             near = np.flatnonzero(100 * common >= percent * (size[i] + size - common))
-            for j in near[label[near] != label[i]]:
-                if label[j] != label[i]:
-                    out.append((node[i], node[j]))
-                    label[label == label[j]] = label[i]
-        a, b = zip(*out) if out else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            if (label[near] != label[i]).any():
+                label[np.isin(label, label[near])] = label[i]
+        least = np.full(len(node), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, node)
+        linked = node != least[label]
+        return pa.table({"a": node[linked], "b": least[label][linked]})
 
     return run
 
@@ -289,5 +289,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, piece: i
     joined = sets.join(components(links), "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
     )
-    least = joined.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    least = stored(joined.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")), "smallest-ids")
     return joined.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
