@@ -25,14 +25,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 HASH_BYTES = 16
 CHUNK_WORDS = 128  # a chunk has so many words on average
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_000_000
 KEPT_CHUNK_BYTES = 48_000_000
-MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")  # of Latin-1, in UTF-8
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -65,8 +67,10 @@ class ChunkEncoder:
         self.chunk_bytes = 0
         one, two, both = self.whole([b"a", b" b", b"a \n b"])
         self.drops_space = one + two == both and self.whole([b"b"])[0] == two
-        apart = self.whole([b"Ab.", b"aB,", b"ab .", b"ab ,"])
-        self.plain_forms = self.drops_space and apart[:2] == apart[2:]
+        marks = [MARKS[i : i + 2] for i in range(len(MARKS))]
+        self.plain_forms = self.drops_space and self.whole([b"Ab" + m for m in marks]) == self.whole([b"ab " + m for m in marks])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.word_ends = np.array([t.endswith(suffix) for t in self.tokens]) if suffix and self.drops_space else None
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
@@ -74,28 +78,52 @@ class ChunkEncoder:
         return [array("I", e.ids).tobytes() for e in found]
 
     def by_words(self, texts: list[bytes]) -> list[bytes]:
-        """For tokenizers that drop white space: the ids of each text's words in a row."""
-        split = [self._forms(t).split() for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            self.words.update(zip(part, self.whole(part)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _forms(self, text: bytes) -> bytes:
-        """The text with fewer different words and the same ids: in lower case, with stops and commas apart.
+        """For tokenizers that drop white space: the ids of each text's words in a row.
 
-        Only for tokenizers that ignore case and part these marks from a word
-        themselves, and not where lower case would spell a special token.
+        Each different word is looked up once for all texts.
         """
-        if not self.plain_forms:
-            return text
-        lower = text.lower()
-        if any(t in lower for t in self.special):
-            return text
-        return MARK.sub(rb" \1", lower)
+        split = pc.ascii_split_whitespace(pa.array([self._lower(t) for t in texts], pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(self._word_ids(words), pa.large_binary())
+        lengths = pc.binary_length(ids).to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[split.offsets.to_numpy()].tolist()
+        joined = memoryview(ids.take(coded.indices).buffers()[2] or b"")
+        return [bytes(joined[i:j]) for i, j in zip(ends, ends[1:])]
+
+    def _lower(self, text: bytes) -> bytes:
+        """The text in lower case if case is ignored, but not where that would spell a special token."""
+        lower = text.lower() if self.plain_forms else text
+        return text if any(t in lower for t in self.special) else lower
+
+    def _word_ids(self, words: np.ndarray) -> list[bytes]:
+        """The ids of each word; a word with marks after it is put together from both."""
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        known = self.words
+        new = {w for w in words if w not in known}
+        marked = {}
+        if self.plain_forms:
+            stems = ((w, w.rstrip(MARKS)) for w in new)
+            marked = {w: (stem, w[len(stem) :]) for w, stem in stems if len(stem) < len(w) and LETTERS.fullmatch(stem)}
+            new = new.difference(marked).union(*marked.values()).difference(known)
+        letters = [w for w in new if LETTERS.fullmatch(w)] if self.word_ends is not None else []
+        known.update(zip(letters, self._in_a_row(letters)))
+        others = list(new.difference(letters))
+        known.update(zip(others, self.whole(others)))
+        known.update({w: known[stem] + known[marks] for w, (stem, marks) in marked.items()})
+        return list(map(known.__getitem__, words))
+
+    def _in_a_row(self, words: list[bytes], together: int = 500) -> list[bytes]:
+        """The ids of words of letters, encoded as texts of many words and parted where a word ends."""
+        found = []
+        for i in range(0, len(words), together):
+            part = words[i : i + together]
+            ids = np.frombuffer(self.whole([b" ".join(part)])[0], "<u4")
+            ends = [0, *((np.flatnonzero(self.word_ends[ids]) + 1) * 4).tolist()]
+            row = ids.tobytes()
+            found += [row[a:b] for a, b in zip(ends, ends[1:])] if len(ends) == len(part) + 1 else self.whole(part)
+        return found
 
     def plain(self, texts: list[bytes]) -> list[bytes]:
         return self.by_words(texts) if self.drops_space else self.whole(texts)
