@@ -24,11 +24,10 @@ from requestlake.llm.common import stored
 QUOTE = r"^\s*>[>\s]*"
 
 
-def quoted_lines(text: Column) -> Column:
-    """array<struct<level, line>>: each line without its quotation marks, and how many it had."""
-    mark = lambda s: F.regexp_extract(s, QUOTE, 0)
-    level = lambda s: F.length(F.regexp_replace(mark(s), r"\s", ""))
-    return F.transform(F.split(text, "\n"), lambda s: F.struct(level(s).alias("level"), F.regexp_replace(s, QUOTE, "").alias("line")))
+def quotation(line: Column) -> tuple[Column, Column]:
+    """How many quotation marks a line begins with, and the line without them."""
+    mark = F.regexp_extract(line, QUOTE, 0)
+    return F.length(mark) - F.length(F.replace(mark, F.lit(">"), F.lit(""))), F.substr(line, F.length(mark) + 1)
 
 
 def _normal(line: Column) -> Column:
@@ -37,9 +36,11 @@ def _normal(line: Column) -> Column:
 
 def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id): the message that each reply answers."""
-    lines = messages.select("list_id", "message_id", "sent", F.explode(quoted_lines(F.col("text"))).alias("q"))
-    lines = lines.where("q.level <= 1").withColumn("n", _normal(F.col("q.line"))).where(F.instr("n", " ") > 0)
-    lines = lines.select("list_id", "message_id", "sent", "q.level", F.xxhash64("n").alias("h"))
+    lines = messages.select("list_id", "message_id", "sent", F.explode(F.split("text", "\n")).alias("line"))
+    level, line = quotation(F.col("line"))
+    lines = lines.select("list_id", "message_id", "sent", level.alias("level"), _normal(line).alias("n"))
+    lines = lines.where("level <= 1 and instr(n, ' ') > 0").withColumn("h", F.xxhash64("n")).drop("n")
+    lines = stored(lines, "lines")
     origin = lines.where("level = 0").groupBy("list_id", "h").agg(F.min(F.struct("sent", "message_id")).alias("origin"))
     quoted = lines.where("level = 1").join(origin, ["list_id", "h"]).where(F.col("origin") < F.struct("sent", "message_id"))
     votes = quoted.groupBy("message_id", "origin").agg(F.count("*").alias("votes"))
@@ -72,10 +73,10 @@ def conversations(messages: DataFrame) -> DataFrame:
         if seen.where("moved").isEmpty():
             break
         seen = seen.drop("moved")
-    own = F.filter(quoted_lines(F.col("text")), lambda q: q["level"] == 0)
+    own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(QUOTE))
     result = messages.join(found, "message_id", "left").join(seen.drop("moved"), "message_id", "left").select(
         F.coalesce("above", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id",
-        "parent_id", "sent", "role", F.trim(F.array_join(F.transform(own, lambda q: q["line"]), "\n")).alias("text"),
+        "parent_id", "sent", "role", F.trim(F.array_join(own, "\n")).alias("text"),
     )
     order = ["conversation_id", "depth", "sent", "message_id"]
     return result.repartitionByRange(*order).sortWithinPartitions(*order)
