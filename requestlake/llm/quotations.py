@@ -58,23 +58,24 @@ def conversations(messages: DataFrame) -> DataFrame:
     messages = messages.where("message_id is not null").groupBy("message_id").agg(F.min(row).alias("m"))
     messages = stored(messages.select("message_id", "m.*"), "messages")
     found = stored(parents(messages), "parents")
-    # Each turn doubles how far a message sees up its line of parents.
-    seen = found.select("message_id", F.col("parent_id").alias("above"), F.lit(1).alias("depth"))
-    while True:
-        up = seen.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("depth").alias("more"))
-        joined = seen.join(up, "above", "left")
-        seen = stored(
-            joined.select(
-                "message_id", F.coalesce("further", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("further").isNotNull().alias("moved"),
-            ),
-            "lines-of-parents",
+    # Each turn doubles how far a message sees up its line of parents; those that see the top are done.
+    has_parent = found.select(F.col("message_id").alias("parent_id"), F.lit(False).alias("at_top"))
+    seen = found.join(has_parent, "parent_id", "left").select(
+        "message_id", F.col("parent_id").alias("above"), F.lit(1).alias("depth"), F.coalesce("at_top", F.lit(True)).alias("at_top")
+    )
+    seen = stored(seen, "first-parents")
+    done, moving = seen.where("at_top"), seen.where("not at_top")
+    while not moving.isEmpty():
+        up = done.unionByName(moving).select(
+            F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("depth").alias("more"), "at_top"
+        )
+        moved = moving.drop("at_top").join(up, "above").select(
+            "message_id", F.col("further").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), "at_top"
         )
-        if seen.where("moved").isEmpty():
-            break
-        seen = seen.drop("moved")
+        moved = stored(moved, "lines-of-parents")
+        done, moving = done.unionByName(moved.where("at_top")), moved.where("not at_top")
     own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(QUOTE))
-    result = messages.join(found, "message_id", "left").join(seen.drop("moved"), "message_id", "left").select(
+    result = messages.join(found, "message_id", "left").join(done.drop("at_top"), "message_id", "left").select(
         F.coalesce("above", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id",
         "parent_id", "sent", "role", F.trim(F.array_join(own, "\n")).alias("text"),
     )
