@@ -23,6 +23,7 @@ each by their own text.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -244,7 +245,7 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _pieces(nodes: DataFrame, percent: int, piece: int) -> DataFrame:
     """(piece, node, s): regions in pieces of bounded size in which all linked pairs meet."""
     done = []
-    for level in range(8):
+    for level in itertools.count():  # ends: regions that go on are at most 0.7 of the one they come from
         sizes = stored(nodes.groupBy("region").agg(F.count("*").alias("members")), "region-sizes")
         total = sizes.where(F.col("members") <= piece).agg(F.sum("members")).first()[0] or 0
         shared = F.pmod(F.xxhash64("region"), F.lit(max(1, -(-total // piece))))

@@ -130,6 +130,20 @@ def test_near_duplicates_match_all_pairs(docs, nothing, texts, piece):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_regions_that_need_many_pivots_keep_their_pairs(spark):
+    # Pairs of sets at the leaves of a binary tree: a pivot parts half of a region from the rest, whichever it is.
+    depth, rows = 9, []
+    for leaf in range(2**depth):
+        s = [(h << 32) + ((leaf >> (depth - h)) << 8) + j for h in range(1, depth + 1) for j in range(11)]
+        rows += [(0, 2 * leaf, s, 0), (0, 2 * leaf + 1, [*s, -1 - leaf], 0)]
+    nodes = spark.createDataFrame(rows, "region long, node long, s array<long>, parent long")
+    pieces = {}
+    for r in jaccard_join._pieces(nodes, 98, 2).select("piece", "node").distinct().collect():
+        pieces.setdefault(r.piece, set()).add(r.node)
+    met = {a // 2 for p in pieces.values() for a in p if a ^ 1 in p}
+    assert len(met) == 2**depth
+
+
 def test_repeated_bytes_go(docs, nothing, texts):
     width, count = 100, Counter()
     data = [(d, (t or "").encode()) for d, t in texts]
