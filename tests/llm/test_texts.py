@@ -112,6 +112,18 @@ def test_later_runs_of_lines_go(docs, nothing, texts):
     assert got.count() == len(texts) and line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_long_repeated_lines_go_alone(spark):
+    long, half = " ".join(f"word{i}" for i in range(50)), " ".join(f"part{i}" for i in range(25))
+    other, signs = half.replace("part", "piece"), "".join(chr(0x4E00 + i) for i in range(50))
+    rows = [
+        (1, f"{long}\n{half}\n{other}\n{signs}"), (2, long), (3, f"own\n\n{long}\nwords"), (4, f"{half}\n{other}"),
+        (5, half), (6, f"{half}\nbetween\n{other}"), (7, signs), (8, long[:-7]), (9, f"new {long}\nnew {long}"),
+    ]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[2] == ("", 1) and got[3] == ("own\n\nwords", 1) and got[4] == ("", 2) and got[7] == ("", 1)
+    assert got[9] == (f"new {long}", 1) and all(got[i] == (dict(rows)[i], 0) for i in (1, 5, 6, 8))
+
+
 @pytest.mark.parametrize("piece", [2000, 4])
 def test_near_duplicates_match_all_pairs(docs, nothing, texts, piece):
     sets = []
