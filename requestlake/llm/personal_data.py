@@ -1,11 +1,13 @@
 """Finding personal data: fixed forms first, then identifiers in the contexts that those stand in.
 
 Emails, IPv4 addresses, card numbers and phone numbers are found by their form.
-They are the seeds.  The word before a seed is a lexical pattern; a pattern is
+They are the seeds.  The word before a seed, with the marks joined to it as in
+``ip=`` or ``id="``, is a lexical pattern; a pattern is
 trusted when, of all its occurrences in the corpus, at least ``confidence`` are
 followed by known identifiers, of which at least ``support`` differ.  Trusted
 patterns make the number-like tokens that follow them known identifiers too,
-wherever those stand, and these support further patterns in the next round.
+wherever those stand, and these support further patterns in the next round, until
+a round finds no new identifier.
 Common words are followed by ordinary words nearly always, so they are never
 trusted.
 
@@ -31,6 +33,11 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TOKEN = r"(?:(?<![^\s\"'<>(),;=])|\G)[^\s\"'<>(),;=]*[0-9@][^\s\"'<>(),;=]*+"
 
+# Words with the marks joined to their end.  Patterns and their totals are both cut this way.
+MARKS = r"\"'<>(),;=:\[\]{}|/&?#"
+WORD = rf"[^\s{MARKS}]++[{MARKS}]*+"
+LABEL = r"^[\p{L}_-]++:(?=[^:/][^:]*$)"  # joined to a token, as in badge:X1; not the start of an address
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -90,20 +97,22 @@ def base_spans(text: Column) -> Column:
 
 def _mentions(text: Column, spans: Column) -> Column:
     """array<struct<start, end, token, before, kind>>: seeds and number-like tokens with the word before them."""
-    before = lambda at: F.lower(F.regexp_extract(F.substring(text, F.greatest(at - 63, F.lit(1)), F.least(at, F.lit(64))), r"(\S+)[\s\"'<(]*$", 1))
+    before = lambda at: F.lower(F.regexp_extract(F.substring(text, F.greatest(at - 63, F.lit(1)), F.least(at, F.lit(64))), rf"({WORD})[\s{MARKS}]*$", 1))
     mention = lambda s, kind: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"),
         before(s["start"]).alias("before"), kind.alias("kind"),
     )
     tokens = F.coalesce(located(text, TOKEN, -1, lambda m: F.lit(True)), F.array().cast(SPANS))
     free = F.filter(tokens, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    label = lambda t: F.length(F.regexp_extract(F.substring(text, t["start"] + 1, t["end"] - t["start"]), LABEL, 0))
+    free = F.transform(free, lambda t: F.struct((t["start"] + label(t)).alias("start"), t["end"].alias("end")))
     return F.concat(
         F.transform(spans, lambda s: mention(s, s["kind"])), F.transform(free, lambda t: mention(t, F.lit(None).cast("int")))
     )
 
 
-def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, support: int, rounds: int) -> DataFrame:
-    """(doc_id, key, learned): spans that trusted patterns add, after ``rounds`` rounds at most.
+def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, support: int) -> DataFrame:
+    """(doc_id, key, learned): spans that trusted patterns add.
 
     ``mentions`` has one row per seed or number-like token; ``words`` counts every word of the corpus.
     """
@@ -112,7 +121,7 @@ def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, supp
     totals = stored(words.join(contexts.select("before").distinct(), "before", "left_semi"), "totals")
     known = stored(contexts.where("kind is not null").groupBy("token").agg(F.max("kind").alias("known")), "known")
     n = known.count()
-    for _ in range(rounds):
+    while True:
         seen = contexts.join(known, "token")
         scores = seen.groupBy("before").agg(
             F.sum("n").alias("hits"), F.count("*").alias("distinct"), F.mode("known", True).alias("as_kind")
@@ -131,7 +140,7 @@ def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, supp
     return new.groupBy("doc_id", "key").agg(F.collect_list(span).alias("learned"))
 
 
-def personal_spans(docs: DataFrame, confidence: float = 0.5, support: int = 5, rounds: int = 4) -> DataFrame:
+def personal_spans(docs: DataFrame, confidence: float = 0.5, support: int = 5) -> DataFrame:
     """(doc_id, key, base, spans): spans of every document; ``key`` is a hash of its text."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = texts.withColumn("base", base_spans(F.col("text"))).select(
@@ -139,9 +148,9 @@ def personal_spans(docs: DataFrame, confidence: float = 0.5, support: int = 5, r
         F.when(F.col("text").rlike("[0-9@]"), let(F.col("base"), lambda b: _mentions(F.col("text"), b))).alias("mentions"),
     )
     spans = stored(spans, "spans")
-    words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before")).groupBy("before").agg(F.count("*").alias("total"))
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("before")).groupBy("before").agg(F.count("*").alias("total"))
     mentions = spans.where("mentions is not null").dropDuplicates(["doc_id", "key"]).select("doc_id", "key", F.explode("mentions").alias("m"))
-    learned = learned_spans(mentions.select("doc_id", "key", "m.*"), words, confidence, support, rounds)
+    learned = learned_spans(mentions.select("doc_id", "key", "m.*"), words, confidence, support)
     learned = learned.select(F.col("doc_id").alias("d"), F.col("key").alias("k"), "learned")
     both = F.sort_array(F.concat("base", F.coalesce("learned", F.array().cast(SPANS))))
     joined = spans.join(learned, spans.doc_id.eqNullSafe(F.col("d")) & (F.col("key") == F.col("k")), "left")

@@ -190,3 +190,21 @@ def test_personal_data_is_found_and_masked(spark, nothing):
     masked = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
     assert masked[2] == "card [CARD] and 4111 1111 1111 1112, call [PHONE] now" and masked[3] is None
     assert personal_data.personal_spans(nothing).count() == 0
+
+
+def test_patterns_joined_to_identifiers_are_learned(spark):
+    # All identifiers here are made up for the test.
+    joined = ["ip={}", '<a id="{}">', "host:{}", '{{"addr":"{}"}}']
+    rows = [(10 * k + i, f"see {form.format(f'9{i}.{k}.0.1')} here") for k, form in enumerate(joined) for i in range(8)]
+    rows += [(100 + k, f"see {form.format(f'ZX-44{k}')} here") for k, form in enumerate(joined)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
+    assert [masked[100 + k] for k in range(len(joined))] == [f"see {form.format('[IP]')} here" for form in joined]
+
+
+def test_long_chains_of_patterns_are_followed(spark):
+    # Each word is followed by the identifiers of the word before it and by five new ones, all made up.
+    name = lambda k, i: f"7{i}.0.0.1" if k == 0 else f"ZX-{k}{i}"
+    rows = [(100 * k + 10 * j + i, f"{'abcdefg'[k]}word {name(k + j, i)} stands") for k in range(7) for j in range(2) for i in range(5)]
+    masked = personal_data.mask(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert masked.where("text not like '%[IP]%'").count() == 0
