@@ -1,15 +1,19 @@
 """Conversations rebuilt from messages that quote each other.
 
 Lines that begin with ``>`` are quoted, one level for each ``>``.  Lines of the
-first level repeat the message that is answered.  Every such line is
+first level repeat the message that is answered, those of the second level what
+that message quoted itself.  The whole quoted passage and each of its lines are
 normalised, hashed and joined to the first message of the same list that wrote
-it; the message that most of the quoted lines lead to is the parent.  Parents are
+them, and to the first that also quoted the same passage.  The parent is the
+message that agrees in the whole passage and in what it quotes, or else the one
+that most of the quoted lines lead to.  Parents are
 always earlier than their replies, so following them ends at the message that
 began the conversation.  The result has the messages without quotes, ordered so
 that each one comes after the one it answers.
 
 Messages without quotes, or whose quotes nobody wrote before, begin a
-conversation of their own.  Lines of fewer than two words link nothing.  Null
+conversation of their own.  Lines without letters or digits link only as part of
+a whole passage.  Of messages that are equal in text and quotes, the first is taken.  Null
 texts count as empty.  Rows that repeat a message's id are one message, the one
 with the smallest text.  Messages without an id are left out.
 """
@@ -34,17 +38,41 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{P}]+", " "))
 
 
+def _keys(level: str, below: str) -> Column:
+    """The passage of a level and its lines: a key for each alone, and one for each with the passage of the level below."""
+    hashes = F.transform(level, lambda x: x["h"])
+    passage = F.struct(F.xxhash64(F.lit("passage"), hashes).alias("h"), F.size(level).alias("weight"), F.lit(True).alias("whole"))
+    lines = F.transform(
+        F.filter(level, lambda x: x["words"]), lambda x: F.struct(x["h"].alias("h"), F.lit(1).alias("weight"), F.lit(False).alias("whole"))
+    )
+    context = F.xxhash64(F.transform(below, lambda x: x["h"]))
+    key = lambda u, h, exact: F.struct(h.alias("h"), u["weight"].alias("weight"), u["whole"].alias("whole"), F.lit(exact).alias("exact"))
+    both = lambda u: F.array(key(u, u["h"], False), key(u, F.xxhash64(u["h"], context), True))
+    return F.when(F.size(level) > 0, F.flatten(F.transform(F.concat(F.array(passage), lines), both)))
+
+
 def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id): the message that each reply answers."""
-    lines = messages.select("list_id", "message_id", "sent", F.explode(F.split("text", "\n")).alias("line"))
+    lines = messages.select("list_id", "message_id", "sent", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     level, line = quotation(F.col("line"))
-    lines = lines.select("list_id", "message_id", "sent", level.alias("level"), _normal(line).alias("n"))
-    lines = lines.where("level <= 1 and instr(n, ' ') > 0").withColumn("h", F.xxhash64("n")).drop("n")
-    lines = stored(lines, "lines")
-    origin = lines.where("level = 0").groupBy("list_id", "h").agg(F.min(F.struct("sent", "message_id")).alias("origin"))
-    quoted = lines.where("level = 1").join(origin, ["list_id", "h"]).where(F.col("origin") < F.struct("sent", "message_id"))
-    votes = quoted.groupBy("message_id", "origin").agg(F.count("*").alias("votes"))
-    best = votes.groupBy("message_id").agg(F.max(F.struct("votes", "origin")).alias("best"))
+    lines = lines.select("list_id", "message_id", "sent", "at", level.alias("level"), F.trim(line).alias("line"), _normal(line).alias("n"))
+    lines = lines.where("level <= 2 and line != ''").withColumn("words", F.col("n") != "")
+    row = F.struct("at", "level", F.xxhash64(F.when(F.col("words"), F.col("n")).otherwise(F.col("line"))).alias("h"), "words")
+    texts = lines.groupBy("list_id", "message_id", "sent").agg(F.sort_array(F.collect_list(row)).alias("lines"))
+    of_level = lambda k: F.filter("lines", lambda x: x["level"] == k)
+    levels = [of_level(0).alias("own"), of_level(1).alias("quoted"), of_level(2).alias("below")]
+    texts = stored(texts.select("list_id", "message_id", "sent", *levels), "quotes")
+    place = F.struct("sent", "message_id")
+    written = texts.select("list_id", place.alias("origin"), F.explode(_keys("own", "quoted")).alias("k"))
+    # Written first, so that the join with it can be split at a passage that many quote.
+    origin = stored(written.groupBy("list_id", "k.h").agg(F.min("origin").alias("origin")), "origins")
+    quoted = texts.select("list_id", "message_id", "sent", F.explode(_keys("quoted", "below")).alias("k"))
+    quoted = quoted.select("list_id", "message_id", "sent", "k.*").join(origin, ["list_id", "h"]).where(F.col("origin") < place)
+    votes = quoted.groupBy("message_id", "origin").agg(
+        F.max(F.col("whole") & F.col("exact")).alias("sure"), F.sum("weight").alias("votes"),
+        F.sum(F.when(F.col("exact"), F.col("weight")).otherwise(0)).alias("exact"),
+    )
+    best = votes.groupBy("message_id").agg(F.max(F.struct("sure", "votes", "exact", "origin")).alias("best"))
     return best.select("message_id", F.col("best.origin.message_id").alias("parent_id"))
 
 

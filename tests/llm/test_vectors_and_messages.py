@@ -42,3 +42,15 @@ def test_quotes_lead_to_their_messages(spark):
     assert tree[11] == (10, 1, 10, "Monday suits me well.") and tree[12] == (10, 2, 11, "Fine with me too.")
     assert tree[13] == (13, 0, None, "A new matter.") and tree[20][:3] == (20, 0, None) and tree[14] == (14, 0, None, "")
     assert len(tree) == 7
+
+
+def test_equal_turns_are_told_apart_by_what_they_quote(spark):
+    # Messages made up for the test.
+    rows = [
+        (1, 10, 1, "a", "Is the bridge open?"), (1, 20, 2, "a", "Is the ferry running?"),
+        (1, 11, 3, "b", "> Is the bridge open?\nYes."), (1, 21, 4, "b", "> Is the ferry running?\nYes."),
+        (1, 12, 5, "a", ">> Is the bridge open?\n> Yes.\nThen I drive."), (1, 22, 6, "a", ">> Is the ferry running?\n> Yes.\n?!"),
+        (1, 23, 7, "b", ">> Yes.\n> ?!\nIt is."), (1, 30, 8, "a", "橋は開いていますか"), (1, 31, 9, "b", "> 橋は開いていますか\nはい"),
+    ]
+    got = quotations.parents(spark.createDataFrame(rows, "list_id long, message_id long, sent long, role string, text string"))
+    assert dict(map(tuple, got.collect())) == {11: 10, 21: 20, 12: 11, 22: 21, 23: 22, 31: 30}
