@@ -7,8 +7,9 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlake.llm import chunk_bpe, jaccard_join, line_dedup, packing, personal_data, quality, repeated_bytes, syncmers, top_k
+from requestlake.llm import chunk_bpe, jaccard_join, lexical, line_dedup, packing, personal_data, quality, repeated_bytes, syncmers, top_k, warc
 from requestlake.llm.common import TOKENIZER_FILE, read
+from requestlake.workspace import run_dir
 
 
 def tokenizer_path() -> str:
@@ -77,3 +78,14 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from the archives that all pages were written to."""
+    index = warc.write_archive(read(spark, data_dir, "pages"), run_dir(spark, "archive"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
