@@ -185,7 +185,7 @@ def verified_rows(rows: DataFrame, key: str, group: str, columns: list[str], rec
         nodes = level if nodes is None else nodes.unionByName(level)
 
     places = "array<struct<of_tree: long, level: long, idx: long>>"
-    missing = F.udf(missing_nodes, places)  # once for each leaf partition
+    missing = F.udf(lambda *at: missing_nodes(*at), places)  # once for each leaf partition
     asked = leaves.groupBy("tree", "block").agg(F.first("width").alias("width"))
     needs = F.explode(missing("block", "width", "tree", F.lit(trees))).alias("m")
     asked = asked.select(F.col("tree").alias("by_tree"), F.col("block").alias("by_block"), needs).select("by_tree", "by_block", "m.*")
