@@ -7,7 +7,7 @@ many reloads, never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.operators.sizing import bounded_broadcast
@@ -99,6 +99,12 @@ def late_arrivals(records: DataFrame, month_bound: int) -> DataFrame:
     )
 
 
+def state_hash() -> Column:
+    """A 64-bit number for the 44 ticket columns; which of them are NULL counts, NaN equals NaN."""
+    columns = [F.col(c) for c in RAW_TICKET_COLUMNS]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def reload_differences(round_records: DataFrame, rounds: DataFrame, round_bound: int) -> DataFrame:
     """Per month and passing round after the first: keys added, dropped, changed and unchanged.
 
@@ -107,46 +113,42 @@ def reload_differences(round_records: DataFrame, rounds: DataFrame, round_bound:
     passing rounds (load_month, pulled_at).  Each round is compared with the
     month's previous passing round.  A key changed when its 44 ticket columns
     differ (NULL equals NULL) or when either round holds differing versions.
-    """
-    from pyspark.sql import Window
 
+    One pass: a key's states are hashed, gathered over its month's few rounds and
+    compared there, so neither the records nor the joined versions move again.
+    """
     seq = Window.partitionBy("load_month").orderBy("pulled_at")
     numbered = rounds.select("load_month", "pulled_at").withColumn("round_no", F.row_number().over(seq))
     numbered = numbered.withColumn("previous_pulled_at", F.lag("pulled_at").over(seq))
-    numbered = bounded_broadcast(numbered, round_bound)
-
-    ticket = F.struct(*[F.col(c) for c in RAW_TICKET_COLUMNS])
-    by_round = round_records.drop("load_month", "pulled_at").withColumnRenamed("round_month", "load_month")
-    versions = (
-        by_round.withColumnRenamed("round_at", "pulled_at")
-        .where(F.col("unique_key").isNotNull())
-        .join(numbered.select("load_month", "pulled_at", "round_no"), ["load_month", "pulled_at"], "inner")
-        .groupBy("load_month", "round_no", "unique_key")
-        .agg(F.min(ticket).alias("lo"), F.max(ticket).alias("hi"))
-        .withColumn("multi", ~F.col("lo").eqNullSafe(F.col("hi")))
+    last = F.max("round_no").over(Window.partitionBy("load_month"))
+    numbered = bounded_broadcast(numbered.withColumn("last_round", last), round_bound)
+    places = numbered.select(F.col("load_month").alias("round_month"), F.col("pulled_at").alias("round_at"), "round_no", "last_round")
+
+    hashed = round_records.where(F.col("unique_key").isNotNull()).select("round_month", "round_at", "unique_key", state_hash().alias("state"))
+    versions = hashed.join(places, ["round_month", "round_at"]).groupBy("round_month", "last_round", "unique_key", "round_no").agg(
+        F.min("state").alias("state"), (F.min("state") != F.max("state")).alias("mixed")
     )
-    new = versions.alias("n")
-    old = versions.select(
-        "load_month", (F.col("round_no") + 1).alias("round_no"), "unique_key", "lo", "multi"
-    ).alias("o")
-    pairs = new.join(old, ["load_month", "round_no", "unique_key"], "full_outer")
-    state = (
-        F.when(F.col("o.lo").isNull(), "added")
-        .when(F.col("n.lo").isNull(), "dropped")
-        .when(F.col("n.multi") | F.col("o.multi") | ~F.col("n.lo").eqNullSafe(F.col("o.lo")), "changed")
-        .otherwise("unchanged")
+    by_key = versions.groupBy("round_month", "last_round", "unique_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("round_no", F.struct("state", "mixed")))).alias("seen")
     )
-    classified = pairs.select("load_month", "round_no", state.alias("state"))
-    counts = classified.groupBy("load_month", "round_no").agg(
-        *[F.count_if(F.col("state") == s).alias(s) for s in ["added", "dropped", "changed", "unchanged"]]
+    each = by_key.where("last_round > 1").select("*", F.explode(F.sequence(F.lit(2), F.col("last_round"))).alias("n"))
+    new, old = F.try_element_at("seen", F.col("n")), F.try_element_at("seen", F.col("n") - 1)
+    outcome = (
+        F.when(old.isNull() & new.isNull(), None)
+        .when(old.isNull(), "added")
+        .when(new.isNull(), "dropped")
+        .when(new["mixed"] | old["mixed"] | (new["state"] != old["state"]), "changed")
+        .otherwise("unchanged")
     )
-    later = numbered.where(F.col("round_no") > 1)
-    out = later.join(counts, ["load_month", "round_no"], "left")
+    outcomes = ["added", "dropped", "changed", "unchanged"]
+    counts = each.select(F.col("round_month").alias("load_month"), F.col("n").alias("round_no"), outcome.alias("outcome"))
+    counts = counts.groupBy("load_month", "round_no").agg(*[F.count_if(F.col("outcome") == s).alias(s) for s in outcomes])
+    out = numbered.where(F.col("round_no") > 1).join(counts, ["load_month", "round_no"], "left")
     return out.select(
         "load_month",
         "pulled_at",
         "previous_pulled_at",
-        *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in ["added", "dropped", "changed", "unchanged"]],
+        *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in outcomes],
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -42,3 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of job ``name``."""
     return f"{shared_dir(spark)}/requestlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, for tasks that write files themselves, and the path within."""
+    return fs.FileSystem.from_uri(path.replace("file:///", "/", 1).replace("file:/", "/", 1))

@@ -3,12 +3,14 @@
 import http.client
 import io
 import os
+import sys
 import tempfile
 import urllib.error
 import urllib.parse
 import urllib.request
 
 import pytest
+from pyspark import cloudpickle
 
 from requestlake.schemas import RAW_TICKET_COLUMNS
 from requestlake.sources import monthly_api
@@ -16,6 +18,8 @@ from requestlake.sources.csv_extract import read_extract_csv
 from requestlake.sources.monthly_api import MonthlyExtractSource, month_request_url, month_window
 from requestlake.sources.seeds import read_lookup_seeds
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks use the endpoints defined here
+
 
 def write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -69,26 +73,10 @@ def test_lookup_seeds(spark):
     ], key=repr)
 
 
-def test_month_requests_and_file_source(spark):
+def test_month_requests():
     assert month_window("2023_12") == ("2023-12-01T00:00:00", "2024-01-01T00:00:00")
-    url = month_request_url("https://example.invalid/resource.csv", "2024_02", 10)
-    assert "%24limit=10" in url and "2024-03-01T00%3A00%3A00" in url
-    root = tempfile.mkdtemp(prefix="api-")
-    # Invented endpoint files, one per month.
-    write(f"{root}/2024_01.csv", "unique_key,status\n1,Closed\n2,Open\n3,Closed\n")
-    write(f"{root}/2024_02.csv", "unique_key,status\n4,Closed\n")
-    spark.dataSource.register(MonthlyExtractSource)
-    df = (
-        spark.read.format("monthly_extract")
-        .option("url", f"file://{root}/{{load_month}}.csv")
-        .option("months", "2024_01,2024_02")
-        .option("row_limit", "2")
-        .load()
-    )
-    got = sorted((r.load_month, r.unique_key, r.status) for r in df.collect())
-    assert got == [
-        ("2024_01", "1", "Closed"), ("2024_01", "2", "Open"), ("2024_01", "3", "Closed"), ("2024_02", "4", "Closed"),
-    ]
+    url = month_request_url("https://example.invalid/resource.csv", "2024_02", 10, 30)
+    assert "%24limit=10" in url and "%24offset=30" in url and "2024-03-01T00%3A00%3A00" in url
 
 
 def test_unknown_and_many_columns_lose_no_row(spark):
@@ -101,38 +89,94 @@ def test_unknown_and_many_columns_lose_no_row(spark):
     assert got == [(1, "1", "Open"), (1, "2", "Closed"), (2, "3", "Open")]
 
 
-def test_full_pages_are_followed_and_cut_downloads_resumed(monkeypatch):
-    # An invented endpoint of seven records that breaks off once in the middle of a page.
-    asked, broken = [], []
+def test_too_many_columns_stop_the_read(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    write(f"{root}/a.csv", ",".join(f"c{i}" for i in range(12)) + "\n")
+    assert read_extract_csv(spark, root, ["c3"], most_columns=12).count() == 0
+    with pytest.raises(Exception, match="most_columns"):
+        read_extract_csv(spark, root, ["c3"], most_columns=11).count()
+
+
+def test_extracts_are_parsed_once(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    write(f"{root}/a.csv", "unique_key\n1\n")
+    plan = read_extract_csv(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Join" not in plan
+
+
+RECORDS = 11
+LINES = [f'{i},"line one\nline {i}"\n' for i in range(RECORDS)]  # invented records with a line break each
+
+
+def http_answer(body: bytes, head: str) -> http.client.HTTPResponse:
+    """Python's own response object, reading from memory."""
+
+    class Socket:
+        def makefile(self, mode):
+            return io.BytesIO(f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+
+    response = http.client.HTTPResponse(Socket())
+    response.begin()
+    return response
 
-    class Page(io.BytesIO):
-        def read1(self, n=-1):
-            data = super().read1(n)
-            if not data and not broken and len(asked) == 2:
-                broken.append(1)
-                raise http.client.IncompleteRead(b"")
-            return data
 
-        read = read1
+class Endpoint:
+    """Answers requests from memory; the answers numbered in ``cuts`` end after so many bytes. Gives at most ``most`` records."""
 
-    def urlopen(url, timeout):
+    def __init__(self, cuts=(), declared=True, most=100):
+        self.cuts, self.declared, self.most, self.asked = dict(cuts), declared, most, []
+
+    def __call__(self, url, timeout):
         query = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
         start, n = int(query["$offset"][0]), int(query["$limit"][0])
-        asked.append(start)
-        n = 1 if len(asked) == 2 else n
-        return Page(("unique_key\n" + "".join(f"{i}\n" for i in range(start, min(7, start + n)))).encode())
+        self.asked.append((start, n))
+        body = ("unique_key,status\n" + "".join(LINES[start : start + min(n, self.most)])).encode()
+        head = f"Content-Length: {len(body)}" if self.declared else "Connection: close"
+        return http_answer(body[: self.cuts.get(len(self.asked), len(body))], head)
+
+
+@pytest.mark.parametrize("declared", [True, False])
+@pytest.mark.parametrize("cut", [0, 5, 19, 20, 40, 41, 42, 43, 60])
+def test_cut_downloads_lose_and_tear_no_row(cut, declared):
+    if not declared and cut == 0:
+        pytest.skip("such an answer cannot be told from an empty one")
+    endpoint = Endpoint({2: cut}, declared)
+    rows = list(monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 4, 3, 1, 0.0, fetch=endpoint))
+    assert [(r["unique_key"], r["status"]) for r in rows] == [(str(i), f"line one\nline {i}") for i in range(RECORDS)]
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    rows = monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 3, 3, 1, 0.0)
-    assert [r["unique_key"] for r in rows] == [str(i) for i in range(7)]
-    assert asked[:3] == [0, 3, 4]
+
+def test_downloads_that_stay_short_are_an_error():
+    endpoint = Endpoint({i: 30 for i in range(1, 9)})
+    with pytest.raises(RuntimeError):
+        list(monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 4, 3, 1, 0.0, fetch=endpoint))
+    assert len(endpoint.asked) == 3
 
     def missing(url, timeout):
-        asked.append(url)
+        endpoint.asked.append(url)
         raise urllib.error.HTTPError(url, 404, "not found", {}, None)
 
-    asked.clear()
-    monkeypatch.setattr(urllib.request, "urlopen", missing)
+    endpoint.asked.clear()
     with pytest.raises(RuntimeError):
-        list(monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 3, 3, 1, 0.0))
-    assert len(asked) == 1
+        list(monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 4, 3, 1, 0.0, fetch=missing))
+    assert len(endpoint.asked) == 1
+
+
+@pytest.mark.parametrize("most", [100, 3])  # also an endpoint that gives fewer records than asked for
+def test_lanes_share_a_month(most):
+    lanes = [
+        [int(r["unique_key"]) for r in monthly_api.month_rows("https://example.invalid/x.csv", "2024_01", 4, 3, 1, 0.0, lane, 3, Endpoint(most=most))]
+        for lane in range(3)
+    ]
+    assert lanes == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10]]
+
+
+class InMemorySource(MonthlyExtractSource):
+    fetch = staticmethod(Endpoint())
+
+
+def test_months_are_read_by_several_tasks(spark):
+    spark.dataSource.register(InMemorySource)
+    source = spark.read.format("monthly_extract").option("url", "https://example.invalid/x.csv").option("months", "2024_01,2024_02")
+    rows = source.option("row_limit", "4").option("lanes", "3").load()
+    assert rows.rdd.getNumPartitions() == 6
+    assert sorted((r.load_month, int(r.unique_key)) for r in rows.collect()) == [(m, i) for m in ("2024_01", "2024_02") for i in range(RECORDS)]

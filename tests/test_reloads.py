@@ -1,10 +1,15 @@
 """Pulls, loads and refreshes one after another on small invented tables."""
 
 import datetime as dt
+import io
 import os
+import sys
 import tempfile
+import urllib.error
+import urllib.parse
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from requestlake.functions import parsing
@@ -12,11 +17,14 @@ from requestlake.operators import incidents as inc
 from requestlake.operators import rounds
 from requestlake.plans import incremental, load, pull, transform
 from requestlake.schemas import EXTRACT_FILES_SCHEMA, LANDED_SCHEMA
+from requestlake.sources import lake as lake_io
 from requestlake.sources.keyed_table import KeyedTable
 from requestlake.streaming.ingest import run_ingest
 from requestlake.streaming.report import run_report
 from test_loads import AS_OF, FIRST_PULLS, write_tables
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks use the endpoint defined here
+
 
 def add_lookups(spark, data_root, folder):
     for name in ("agency_details", "housing_details"):
@@ -62,18 +70,55 @@ def test_a_stopped_load_goes_on_and_can_fail(spark):
     assert "PushedFilters: [IsNotNull(file_id), EqualTo(file_id,1)]" in plan or "In(file_id" in plan
 
 
+class TicketEndpoint:
+    """Invented tickets by month; notes what it is asked for, and refuses what is ``broken``."""
+
+    tickets = {"2024-01": 9, "2024-02": 2, "2024-03": 3}
+
+    def __init__(self, log, broken=()):
+        self.log, self.broken = log, set(broken)
+
+    def __call__(self, url, timeout):
+        query = {k: v[0] for k, v in urllib.parse.parse_qs(urllib.parse.urlparse(url).query).items()}
+        month, start, n = query["$where"].split("'")[1][:7], int(query["$offset"]), int(query["$limit"])
+        with open(self.log, "a") as fh:
+            fh.write(f"{month} {start}\n")
+        if (month, start) in self.broken:
+            raise urllib.error.HTTPError(url, 404, "gone", {}, None)
+        numbers = range(self.tickets.get(month, 0))[start : start + n]
+        body = ("agency,extra,unique_key,created_date,status\n" + "".join(f"NYPD,,{month}{i},{month}-0{i + 1}T10:00:00.000,Closed\n" for i in numbers)).encode()
+        answer = io.BytesIO(body)
+        answer.headers = {"Content-Length": str(len(body))}
+        return answer
+
+
 def test_from_the_endpoint_to_a_report(spark, data_root):
-    source, data, lake = (tempfile.mkdtemp(prefix=p) for p in ("endpoint-", "landing-", "lake-"))
-    for month, keys in (("2024_01", "123"), ("2024_02", "45")):  # invented tickets
-        with open(f"{source}/{month}.csv", "w") as fh:
-            fh.write("unique_key,created_date,status,agency\n")
-            fh.writelines(f"{k},{month.replace('_', '-')}-0{k}T10:00:00.000,Closed,NYPD\n" for k in keys)
+    data, lake = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "lake-"))
+    log = f"{tempfile.mkdtemp(prefix='endpoint-')}/requests"
+    bounds = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    run = lambda at, **kw: pull.load_from_endpoint(spark, "https://example.invalid/x.csv", data, lake, *bounds, at, page_rows=2, backoff=0.0, **kw)
+    stored = lambda: {r.load_month: r.rows for r in lake_io.month_partitions(spark, lake).collect()}
+    asked = lambda: sorted(set(open(log).read().split("\n")) - {""})
+
+    # The pull stops at January's fifth page and goes on from there; its first pages are not fetched again.
+    with pytest.raises(Exception, match="giving up"):
+        run(AS_OF, fetch=TicketEndpoint(log, {("2024-01", 8)}))
+    os.remove(log)
+    assert {r.status for r in run(AS_OF, fetch=TicketEndpoint(log)).collect()} == {"published"}
+    assert {line[:7] for line in asked()} == {"2024-01"} and min(int(line[8:]) for line in asked()) == 8
+    assert stored() == {"2024_01": 9, "2024_02": 2, "2024_03": 3}
+    files = spark.read.parquet(f"{data}/extract_files.parquet")
+    assert files.agg(F.sum("declared_rows")).first()[0] == 14 and files.where("declared_rows > 2").count() == 0
+
+    # A later run pulls the current month alone.
+    os.remove(log)
+    run(AS_OF + dt.timedelta(days=1), fetch=TicketEndpoint(log))
+    assert {line[:7] for line in asked()} == {"2024-03"} and stored() == {"2024_01": 9, "2024_02": 2, "2024_03": 3}
+
     add_lookups(spark, data_root, data)
-    pull.land_months(spark, f"file://{source}/{{load_month}}.csv", ["2024_01", "2024_02"], data, dt.datetime(2024, 3, 2))
-    load.year_backfill(spark, data, 2024, as_of=AS_OF, lake_path=lake)
     os.rename(f"{data}/landed_requests.parquet", f"{data}/landed_before.parquet")  # reports need the lake alone
     got = transform.report_monthly(spark, data, lake_path=lake).groupBy("report_month").agg(F.sum("total_requests")).collect()
-    assert {str(m): n for m, n in got} == {"2024-01-01": 3, "2024-02-01": 2}
+    assert {str(m): n for m, n in got} == {"2024-01-01": 9, "2024-02-01": 2, "2024-03-01": 3}
 
 
 def test_emptied_creation_months_leave_the_store(spark, data_root):
