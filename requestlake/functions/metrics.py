@@ -16,6 +16,11 @@ def ntz_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def wall_micros(c: str) -> Column:
+    """Microseconds from 1970 to a zone-free timestamp by its own clock, the same in every session time zone."""
+    return F.expr(f"(`{c}` - timestamp_ntz'1970-01-01 00:00:00') div interval '0.000001' second").cast("long")
+
+
 def report_month(created: str | Column = "created_date") -> Column:
     """First day of the creation month, as a date (NULL stays NULL)."""
     return F.trunc(_col(created).cast("date"), "month")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from requestlake.operators.sizing import bounded_broadcast
 from requestlake.schemas import RAW_TICKET_COLUMNS
 
+STATE_COLUMNS = [c for c in RAW_TICKET_COLUMNS if c != "unique_key"]
+
 
 def successful_records(typed: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Typed records whose file is a successful (HTTP 200) pull."""
@@ -152,6 +154,50 @@ def reload_differences(round_records: DataFrame, rounds: DataFrame, round_bound:
     )
 
 
+def pulled_states(typed: DataFrame, extract_files: DataFrame) -> DataFrame:
+    """(unique_key, pulled_at, state): how every ticket stood at each successful pull that has it.
+
+    ``state`` holds the other ticket columns.  Where a pull has several rows of a
+    ticket, the largest file_id wins, then the row that sorts first by its ticket
+    columns, NULL last.
+    """
+    pulls = extract_files.where(F.col("http_status") == 200).select("file_id", F.col("pulled_at").alias("pulled"))
+    rows = typed.where(F.col("unique_key").isNotNull()).join(bounded_broadcast(pulls, extract_files.count()), "file_id")
+    order = F.struct((-F.col("file_id")).alias("f"), *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in STATE_COLUMNS])
+    first = rows.groupBy("unique_key", F.col("pulled").alias("pulled_at")).agg(F.min(order).alias("row"))
+    return first.select("unique_key", "pulled_at", F.struct(*[F.col(f"row.{c}.v").alias(c) for c in STATE_COLUMNS]).alias("state"))
+
+
+def ticket_versions(states: DataFrame) -> DataFrame:
+    """Runs of equal states as versions: unique_key, version (from 1), valid_from, valid_to and the state's columns.
+
+    A state that comes back later is a new version; ``valid_to`` is NULL for the
+    last one.  What one task sorts of a ticket is at most one row a pull.
+    """
+    in_time = Window.partitionBy("unique_key").orderBy("pulled_at")
+    before = F.lag(F.struct("state")).over(in_time)  # a struct around it, so that only a first state has none
+    starts = states.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.state").eqNullSafe(F.col("state")))
+    return starts.select(
+        "unique_key",
+        F.row_number().over(in_time).alias("version"),
+        F.col("pulled_at").alias("valid_from"),
+        F.lead("pulled_at").over(in_time).alias("valid_to"),
+        "state.*",
+    )
+
+
+def add_states(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Versions that follow from the ``current`` ones (those without an end) and from ``states`` of later pulls.
+
+    Together with the versions that had ended before, they are the same as all
+    pulls at once would give.
+    """
+    known = current.select("unique_key", F.col("valid_from").alias("pulled_at"), F.struct(*STATE_COLUMNS).alias("state"))
+    numbers = current.select("unique_key", (F.col("version") - 1).alias("earlier"))
+    added = ticket_versions(known.unionByName(states)).join(numbers, "unique_key", "left")
+    return added.withColumn("version", F.col("version") + F.coalesce("earlier", F.lit(0))).drop("earlier")
+
+
 def month_window_filter(typed: DataFrame) -> DataFrame:
     """Typed records whose creation time falls inside their requested month (start inclusive, end exclusive)."""
     from requestlake.functions.metrics import month_start_from_key

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requestlake.operators import history, rounds, typing
 from requestlake.operators.typing import TYPED_RECORDS_SQL
@@ -50,6 +51,41 @@ def reload_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reload_differences(recs, passing, ef.count())
 
 
+def store_versions(spark: SparkSession, path: str, typed: DataFrame, extract_files: DataFrame, pull: int) -> DataFrame:
+    """Add the pulls in ``typed`` to the version table at ``path`` and return the whole table.
+
+    ``pull`` numbers the additions from 0, each with pulls later than all before.
+    An addition writes a folder of its own: versions that ended with it, and all that
+    are current after it.  Earlier folders stay as they are, so an addition that was
+    stopped is simply run again.
+    """
+    states = history.pulled_states(typed, extract_files)
+    if pull:
+        current = _versions(spark, path, pull - 1).where("valid_to is null")
+        last = _versions(spark, path, pull - 1).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+        first = states.agg(F.min("pulled_at")).first()[0]
+        if first is not None and last is not None and first <= last:
+            raise ValueError(f"the table already has pulls up to {last}")
+        versions = history.add_states(current, states)
+    else:
+        versions = history.ticket_versions(states)
+    ended = F.col("valid_to").isNotNull().alias("ended")
+    versions.select("*", ended).write.mode("overwrite").partitionBy("ended").parquet(f"{path}/addition={pull}")
+    return _versions(spark, path, pull)
+
+
+def _versions(spark: SparkSession, path: str, pull: int) -> DataFrame:
+    """All versions after addition ``pull``: those that ended until then, and the current ones."""
+    added = spark.read.option("basePath", path).parquet(*[f"{path}/addition={i}" for i in range(pull + 1)])
+    return added.where(F.col("ended") | (F.col("addition") == pull)).drop("ended", "addition")
+
+
+def ticket_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every ticket with the time it was valid, from all successful pulls; written and read back."""
+    typed = typing.type_records(tables.landed_requests(spark, data_dir))
+    return store_versions(spark, run_dir(spark, "versions"), typed, tables.extract_files(spark, data_dir), 0)
+
+
 # ------------------------------------------------------------------ the same rules as DuckDB SQL
 # Full statements over views named after the tables.
 STATE_CHANGES_SQL = f"WITH typed AS ({TYPED_RECORDS_SQL}) {history.STATE_CHANGES_FROM_TYPED_SQL}"
