@@ -114,8 +114,9 @@ def forecast_volume(volume: DataFrame, last_month, horizon: int = 3) -> DataFram
     """Forecast incidents for the ``horizon`` months after ``last_month`` per borough and problem.
 
     Each forecast blends the mean of the last three months with the mean of
-    the same calendar month over all earlier years; without such a month the
-    recent mean is used alone.  Months without incidents count as zero.  A NULL
+    the same calendar month over all years since the history began; where it is
+    younger than a year the recent mean is used alone.  Months without incidents
+    count as zero.  A NULL
     borough or problem is a series like any other.  Work is per series and
     bounded by the calendar.
     """
@@ -127,10 +128,12 @@ def forecast_volume(volume: DataFrame, last_month, horizon: int = 3) -> DataFram
         F.collect_list(F.struct(F.month("month").alias("m"), "incidents")).alias("history"),  # one entry a month
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    targets = series.select("*", steps).withColumn("forecast_month", F.add_months(last, F.col("step")))
+    begin = F.broadcast(known.agg(F.min("month").alias("begin")))
+    targets = series.join(begin, F.col("begin") <= last).select("*", steps).withColumn("forecast_month", F.add_months(last, F.col("step")))
+    years = F.floor(F.months_between("forecast_month", "begin") / 12)
     same = F.filter("history", lambda h: h["m"] == F.month("forecast_month"))
     total = F.aggregate(same, F.lit(0).cast("long"), lambda t, h: t + h["incidents"])
-    joined = targets.withColumn("seasonal", F.when(F.size(same) > 0, total / F.size(same)))
+    joined = targets.withColumn("seasonal", F.when(years > 0, total / years))
     recent_mean = F.coalesce(F.col("recent_mean"), F.lit(0.0))
     forecast = F.when(F.col("seasonal").isNotNull(), (recent_mean + F.col("seasonal")) / 2.0).otherwise(recent_mean)
     return joined.select(

@@ -45,6 +45,14 @@ def test_forecast_keeps_series_without_a_borough(spark):
     assert {r.forecast_incidents for r in insights.forecast_volume(vol, dt.date(2023, 12, 1)).collect()} == {10.0}
 
 
+def test_years_without_incidents_count_as_zero(spark):
+    # An invented problem seen in one January of five, beside one that shows how long the history is.
+    rows = [(dt.date(2021, 1, 1), "B", "rare", 100)] + [(dt.date(y, m, 1), "B", "steady", 10) for y in range(2019, 2024) for m in range(1, 13)]
+    vol = spark.createDataFrame(rows, "month date, borough string, problem string, incidents long")
+    got = {(r.problem, r.step): r.forecast_incidents for r in insights.forecast_volume(vol, dt.date(2023, 12, 1)).collect()}
+    assert got[("rare", 1)] == 10.0 and got[("rare", 2)] == 0.0 and got[("steady", 1)] == 10.0
+
+
 def test_topics_count_every_sentence(spark):
     # Invented resolution texts.
     df = spark.createDataFrame(
