@@ -1,10 +1,10 @@
 """BPE encoding that encodes shared text once, and exact decoding.
 
 Texts are cut where a rolling hash over the preceding bytes says so, which
-makes passages that documents share fall into the same chunks.  Each worker
+makes passages that documents share fall into the same chunks.  Each task
 encodes a chunk once and keeps its ids.  Where two chunks meet, the words on
 both sides are encoded again together; if the ids differ from those of the
-chunks, the span is widened until both agree, at last to both whole chunks.
+chunks, both chunks are encoded again as one.
 
 For tokenizers that drop white space, new chunks are put together from their
 words, which are kept in the same way.  Either way the ids are those that the
@@ -21,12 +21,13 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+
+from requestlake.llm.common import small, tidy
 from tokenizers import Tokenizer
 
 HASH_BYTES = 16
@@ -184,20 +185,12 @@ class ChunkEncoder:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> ChunkEncoder:
-    """One encoder for all tasks of a worker."""
+    """An encoder for one task: workers live on, and what they have learned of words would stay in their memory."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(path)
 
 
-def small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that a worker holds the ids of few texts at a time."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            yield batch.slice(i, rows)
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids): every text's token ids as an array."""
 
@@ -208,7 +201,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             arrays = pa.array([np.frombuffer(i, "<u4").astype(np.int32) for i in ids], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), arrays], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), "doc_id long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -235,5 +228,5 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        tidy(run), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

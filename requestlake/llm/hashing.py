@@ -15,6 +15,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
+KEPT_POWERS = 1 << 20
 BYTE = mix(np.arange(1, 257, dtype=U))
 
 
@@ -31,13 +32,14 @@ class Ranges:
         if n > len(Ranges._up):
             size = 1 << n.bit_length()
             grow = lambda f: np.cumprod(np.r_[U(1), np.full(size - 1, f, U)], dtype=U)
-            Ranges._up, Ranges._down = grow(_BASE), grow(_INVERSE)
-        self.sums = np.r_[U(0), np.cumsum(BYTE[data] * Ranges._up[: n - 1], dtype=U)]
+            owner = Ranges if size <= KEPT_POWERS else self  # those of a very long text go with it
+            owner._up, owner._down = grow(_BASE), grow(_INVERSE)
+        self.sums = np.r_[U(0), np.cumsum(BYTE[data] * self._up[: n - 1], dtype=U)]
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * Ranges._down[start] + (end - start).astype(U))
+        return mix((self.sums[end] - self.sums[start]) * self._down[start] + (end - start).astype(U))
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every range of ``width`` bytes."""
         s = self.sums
-        return mix((s[width:] - s[:-width]) * Ranges._down[: len(s) - width] + U(width))
+        return mix((s[width:] - s[:-width]) * self._down[: len(s) - width] + U(width))

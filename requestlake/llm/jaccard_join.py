@@ -33,7 +33,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from requestlake.llm.common import BitMap, stored
+from requestlake.llm.common import BitMap, small, stored, tidy
 from requestlake.llm.components import components
 from requestlake.llm.hashing import Ranges, U, mix
 
@@ -117,7 +117,7 @@ def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
-    for batch in batches:
+    for batch in small(batches):
         ids = batch.column(0).to_pylist()
         yield from zip(ids, ((t or "").encode() for t in batch.column("text").to_pylist()))
 
@@ -126,13 +126,13 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, node, n_shingles) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingles(t, width) for _, t in _texts([batch])]
             n = pa.array([len(s) for s in sets], pa.int64())
             nodes = pa.array([node_of(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), nodes, n], names=["doc_id", "node", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, node long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), "doc_id long, node long, n_shingles long")
 
 
 def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -185,7 +185,7 @@ def coarse_links(docs: DataFrame, width: int, percent: int, buckets: int) -> Dat
         a, b = np.r_[a, joined("a", np.int64)], np.r_[b, joined("b", np.int64)]
         return pa.table({"a": a, "b": b})
 
-    rows = docs.select("doc_id", "text").mapInArrow(spread, "bucket long, keys binary, nodes binary, a binary, b binary")
+    rows = docs.select("doc_id", "text").mapInArrow(tidy(spread), "bucket long, keys binary, nodes binary, a binary, b binary")
     return rows.groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
@@ -198,7 +198,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in small(batches):
             out = {}
             for _, text in _texts([batch]):
                 s = shingles(text, width)
@@ -207,7 +207,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                     out[node] = s.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.list_(pa.int64()))], names=["node", "s"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(run, "node long, s array<long>")
+    sets = docs.select("doc_id", "text").mapInArrow(tidy(run), "node long, s array<long>")
     return sets.join(nodes, "node").dropDuplicates(["node"])
 
 

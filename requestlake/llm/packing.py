@@ -26,8 +26,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from requestlake.llm.chunk_bpe import encoder, small
-from requestlake.llm.common import stored
+from requestlake.llm.chunk_bpe import encoder
+from requestlake.llm.common import small, stored, tidy
 
 GROUP_PIECES = 5_000
 END_ID = 1
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) ->
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), PIECES)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
