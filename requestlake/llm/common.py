@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from requestlake.workspace import run_dir
 
@@ -41,6 +41,38 @@ def let(value, body):
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running(values: Column, merge: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """0 and its merger with the first one, two, ... of ``values``: sums or maxima of whole numbers from 0 on.
+
+    Arrays grow by copying, so long ones are merged in blocks, and then the blocks.
+    """
+    last = lambda a: F.element_at(a, -1)
+    grow = lambda items, value: F.aggregate(items, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(merge(last(a), value(x)))))
+    cuts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(block))
+    blocks = F.transform(cuts, lambda i: grow(F.slice(values, i + 1, block), lambda x: x))
+
+    def joined(b: Column, before: Column) -> Column:
+        moved = F.transform(b, lambda a, i: F.transform(F.slice(a, 2, block), lambda x: merge(F.get(before, i), x)))
+        return F.concat(F.array(F.lit(0)), F.flatten(moved))
+
+    return let(blocks, lambda b: let(grow(b, last), lambda before: joined(b, before)))
+
+
+PART_BITS = 10
+
+
+def in_parts(text: Column) -> Column:
+    """A text in parts of 1,024 code points, for ``cut``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << PART_BITS}}}"), F.lit(0))
+
+
+def cut(parts: Column, start: Column, length: Column) -> Column:
+    """``length`` code points from ``start`` (0 is the first), without reading the text from its beginning."""
+    first = F.shiftright(start, PART_BITS)
+    some = F.slice(parts, first + 1, F.shiftright(start + length, PART_BITS) - first + 1)
+    return F.substring(F.array_join(some, ""), start - F.shiftleft(first, PART_BITS) + 1, length)
+
+
 def small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Smaller batches, so that a worker holds few texts, and what it makes of them, at a time."""
     for batch in batches:

@@ -17,10 +17,12 @@ empty and have no spans.  Rows that repeat an id and a text get the same spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
-from requestlake.llm.common import let, stored
+from requestlake.llm.common import cut, in_parts, let, running, stored
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -62,24 +64,22 @@ def _luhn(match: Column) -> Column:
     return let(_digits(match), check)
 
 
-def located(text: Column, pattern: str, kind: int, keep) -> Column:
+def located(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column]) -> Column:
     """Spans of the non-overlapping matches that ``keep`` accepts, from the lengths of matches and of gaps."""
 
-    def sum_up(matches: Column, gaps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    def spans(matches: Column, ends: Column) -> Column:
+        def span(m: Column, i: Column) -> Column:
+            end = F.get(ends, i + 1)
+            return F.when(keep(m), F.struct((end - F.length(m)).alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
 
-        def step(done: Column, m: Column) -> Column:
-            begin = done["at"] + m["gap"]
-            end = begin + F.length(m["match"])
-            one = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-            found = F.when(keep(m["match"]), F.concat(done["found"], one)).otherwise(done["found"])
-            return F.struct(end.alias("at"), found.alias("found"))
+        return F.filter(F.transform(matches, span), lambda s: s.isNotNull())
 
-        pairs = F.transform(matches, lambda m, i: F.struct(m.alias("match"), F.length(F.get(gaps, i)).alias("gap")))
-        return F.aggregate(pairs, start, step, lambda x: x["found"])
+    def found(matches: Column, gaps: Column) -> Column:
+        lengths = F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+        return let(running(lengths, lambda a, b: a + b), lambda ends: spans(matches, ends))
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(matches, lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda g: sum_up(m, g))))
+    return let(matches, lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda g: found(m, g))))
 
 
 def base_spans(text: Column) -> Column:
@@ -95,17 +95,31 @@ def base_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.sort_array(F.concat(*[F.coalesce(f, none) for f in found]))).otherwise(none)
 
 
-def _mentions(text: Column, spans: Column) -> Column:
+def _free(tokens: Column, spans: Column) -> Column:
+    """The tokens (their kind follows the last of ``KINDS``) that overlap no span; they do not overlap each other."""
+    is_token = lambda x: x["kind"] == len(KINDS)
+
+    def apart(both: Column, covered: Column) -> Column:
+        def keep(x: Column, i: Column) -> Column:
+            after = F.get(both, i + 1)
+            cut = F.coalesce(~is_token(after) & (after["start"] < x["end"]), F.lit(False))
+            return is_token(x) & (F.get(covered, i) <= x["start"]) & ~cut
+
+        return F.filter(both, keep)
+
+    ends = lambda both: F.transform(both, lambda x: F.when(is_token(x), 0).otherwise(x["end"]))
+    return let(F.sort_array(F.concat(spans, tokens)), lambda both: let(running(ends(both), F.greatest), lambda c: apart(both, c)))
+
+
+def _mentions(parts: Column, tokens: Column, spans: Column) -> Column:
     """array<struct<start, end, token, before, kind>>: seeds and number-like tokens with the word before them."""
-    before = lambda at: F.lower(F.regexp_extract(F.substring(text, F.greatest(at - 63, F.lit(1)), F.least(at, F.lit(64))), rf"({WORD})[\s{MARKS}]*$", 1))
+    before = lambda at: F.lower(F.regexp_extract(cut(parts, F.greatest(at - 64, F.lit(0)), F.least(at, F.lit(64))), rf"({WORD})[\s{MARKS}]*$", 1))
+    part = lambda s: cut(parts, s["start"], s["end"] - s["start"])
     mention = lambda s, kind: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"),
-        before(s["start"]).alias("before"), kind.alias("kind"),
+        s["start"].alias("start"), s["end"].alias("end"), part(s).alias("token"), before(s["start"]).alias("before"), kind.alias("kind")
     )
-    tokens = F.coalesce(located(text, TOKEN, -1, lambda m: F.lit(True)), F.array().cast(SPANS))
-    free = F.filter(tokens, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    label = lambda t: F.length(F.regexp_extract(F.substring(text, t["start"] + 1, t["end"] - t["start"]), LABEL, 0))
-    free = F.transform(free, lambda t: F.struct((t["start"] + label(t)).alias("start"), t["end"].alias("end")))
+    label = lambda t: F.length(F.regexp_extract(part(t), LABEL, 0))
+    free = F.transform(_free(tokens, spans), lambda t: F.struct((t["start"] + label(t)).alias("start"), t["end"].alias("end")))
     return F.concat(
         F.transform(spans, lambda s: mention(s, s["kind"])), F.transform(free, lambda t: mention(t, F.lit(None).cast("int")))
     )
@@ -143,9 +157,10 @@ def learned_spans(mentions: DataFrame, words: DataFrame, confidence: float, supp
 def personal_spans(docs: DataFrame, confidence: float = 0.5, support: int = 5) -> DataFrame:
     """(doc_id, key, base, spans): spans of every document; ``key`` is a hash of its text."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    tokens = F.coalesce(located(F.col("text"), TOKEN, len(KINDS), lambda m: F.lit(True)), F.array().cast(SPANS))
     spans = texts.withColumn("base", base_spans(F.col("text"))).select(
         "doc_id", F.xxhash64("text").alias("key"), "base",
-        F.when(F.col("text").rlike("[0-9@]"), let(F.col("base"), lambda b: _mentions(F.col("text"), b))).alias("mentions"),
+        F.when(F.col("text").rlike("[0-9@]"), let(in_parts(F.col("text")), lambda p: _mentions(p, tokens, F.col("base")))).alias("mentions"),
     )
     spans = stored(spans, "spans")
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("before")).groupBy("before").agg(F.count("*").alias("total"))
@@ -171,12 +186,15 @@ def mask(docs: DataFrame, **options: float) -> DataFrame:
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     text = F.col("text")
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        put = F.when(s["start"] >= done["at"], F.concat(between, F.get(names, s["kind"]))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(put)).alias("out"))
+    def replaced(parts: Column, done: Column) -> Column:
+        """``done`` tells up to where the spans before each one reach; one that begins earlier is covered already."""
+        def put(s: Column, i: Column) -> Column:
+            at = F.get(done, i)
+            return F.when(s["start"] >= at, F.concat(cut(parts, at, s["start"] - at), F.get(names, s["kind"]))).otherwise("")
+
+        rest = F.substring(text, F.element_at(done, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform("_spans", put), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["at"] + 1, F.length(text)))
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate("_spans", start, step, rest))
+    ends = running(F.transform("_spans", lambda s: s["end"]), F.greatest)
+    masked = F.when(F.col("_spans").isNull(), text).otherwise(let(in_parts(text), lambda p: let(ends, lambda e: replaced(p, e))))
     return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -208,3 +208,38 @@ def test_long_chains_of_patterns_are_followed(spark):
     rows = [(100 * k + 10 * j + i, f"{'abcdefg'[k]}word {name(k + j, i)} stands") for k in range(7) for j in range(2) for i in range(5)]
     masked = personal_data.mask(spark.createDataFrame(rows, "doc_id long, text string"))
     assert masked.where("text not like '%[IP]%'").count() == 0
+
+
+def plain_spans(text: str) -> str:
+    """The fixed forms, found by plain expressions one after the other."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+
+    def luhn(d: str) -> bool:
+        twice = [int(c) * 2 for c in d[-2::-2]]
+        return 12 <= len(d) <= 19 and (sum(map(int, d[-1::-2])) + sum(x - 9 * (x > 9) for x in twice)) % 10 == 0
+
+    forms = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), k, m.end()) for k, (form, keep) in enumerate(forms) for m in re.finditer(form, text) if keep(m[0])]
+    return ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in sorted(found))
+
+
+def test_fixed_forms_equal_plain_expressions(spark):
+    # Addresses and numbers are made up for the test; some cross the borders of blocks and of parts of a text.
+    rng = random.Random(8)
+    bits = ["a.b@c.de", "@", "x@y", "10.0.0.1", "300.1.1.1.2", "4111 1111 1111 1111", "+44 (20) 7946-0000", "+1", "7", "é𝄞", " ", "\n", "-", ".", "word"]
+    rows = ["".join(rng.choices(bits, k=rng.choice([3, 20, 2500]))) for _ in range(60)] + ["", "9" * 3000]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = personal_data.personal_spans(frame).select("doc_id", personal_data.as_text(personal_data.F.col("base")))
+    assert dict(map(tuple, got.collect())) == {i: plain_spans(t) for i, t in enumerate(rows)}
+
+
+def test_masking_a_text_of_very_many_numbers(spark):
+    # 60,000 made-up addresses in one line.
+    n = 60_000
+    frame = spark.createDataFrame([(1, "at 10.0.0.1 é " * n)], "doc_id long, text string")
+    assert personal_data.mask(frame).first().text == "at [IP] é " * n
