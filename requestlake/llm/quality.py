@@ -7,7 +7,7 @@ dictionary knows it better.  Pieces are short so that the dictionary matters
 all through a long text, not only at its start.  A logistic curve over the
 difference and the compressed size turns it into a probability.
 
-Labels are learned from a sample of at most ``sample_docs`` labelled
+Labels are learned from the whole texts of at most ``sample_docs`` labelled
 documents; every document is scored over its whole text.
 
 Null and empty texts get the score of a text without evidence: the share of
@@ -17,7 +17,6 @@ With labels of one kind only (or none), every score is that share (or 0.5).
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +26,8 @@ import pyspark.sql.functions as F
 import zstandard
 from pyspark.sql import DataFrame
 
+from requestlake.llm.common import small, stored
+
 PIECE_BYTES = 1024
 LEVEL = 3
 
@@ -83,25 +84,13 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
         return b"".join(pieces)[:size] or b"\0" * 8
 
 
-def fit(
-    samples: list[tuple[str, int]], share: float | None = None, dictionary_bytes: int = 64 * 1024, ridge: float = 1e-3
-) -> CompressionModel:
-    """Learn dictionaries from one half of the labelled texts and calibrate on the other.
+def calibrated(good: bytes, bad: bytes, x: np.ndarray, y: np.ndarray, prior: float, ridge: float = 1e-3) -> CompressionModel:
+    """The model with a curve that leads from measures ``x`` of texts to their labels ``y``.
 
-    ``share`` is the share of good texts among all labelled ones, where the
-    sample has another; the curve is shifted to it.
+    ``prior`` is the share of good texts among all labelled ones; the curve is shifted to it.
     """
-    rows = [((t or "").encode(), int(q)) for t, q in samples if q is not None]
-    y = np.array([q for _, q in rows], dtype=float)
-    prior = share if share is not None else float(y.mean()) if len(y) else 0.5
-    first, second = rows[::2], rows[1::2]
-    good = _dictionary([t for t, q in first if q == 1], dictionary_bytes)
-    bad = _dictionary([t for t, q in first if q == 0], dictionary_bytes)
-    second = [r for r in second if r[0]]
-    y = np.array([q for _, q in second], dtype=float)
     if len(set(y)) < 2:
         return CompressionModel(good, bad, (), (), (), prior)
-    x = _sizes([t for t, _ in second], _compressor(good), _compressor(bad))
     centre, scale = x.mean(0), x.std(0) + 1e-9
     z = _curve((x - centre) / scale)
     w = np.zeros(z.shape[1])
@@ -127,26 +116,46 @@ def score_texts(model: CompressionModel, texts: list[bytes], tools: tuple | None
     return np.where([len(t) > 0 for t in texts], p, model.prior)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> tuple[list[tuple[str, int]], float | None]:
-    """At most ``sample_docs`` labelled texts, half of each class at most, and the share of good labels in all.
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> tuple[DataFrame, float]:
+    """(text, quality, half) of at most ``sample_docs`` labelled documents, half of each class at most, and the share of good labels in all.
 
     A hash of the id picks them.  Conflicting labels of one document leave it out.
     """
     one = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
-    one = one.agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
+    one = one.agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("most")).where("quality = most")
     picked = None
     for label in (0, 1):
         part = one.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs // 2)
         picked = part if picked is None else picked.unionByName(part)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(picked.select("doc_id", "quality")), "doc_id")
-        .select("doc_id", F.substring("text", 1, 16384).alias("text"), "quality")  # bounds the sample's bytes
-        .dropDuplicates(["doc_id"])
-        .collect()
-    )
-    rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
-    return [(r.text, r.quality) for r in rows], one.agg(F.avg("quality")).first()[0]
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "quality")), "doc_id").dropDuplicates(["doc_id"])
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).alias("half")
+    share = one.agg(F.avg("quality")).first()[0]
+    return stored(rows.select("text", "quality", half), "labelled-sample"), 0.5 if share is None else share
+
+
+def fit(sample: DataFrame, prior: float, dictionary_bytes: int = 64 * 1024) -> CompressionModel:
+    """Learn dictionaries from one half of the labelled texts and calibrate on the other.
+
+    Tasks read the texts, whole; only dictionaries and measures leave them.
+    """
+
+    def train(table: pa.Table) -> pa.Table:
+        texts = [(t or "").encode() for t in table.column("text").to_pylist()]
+        return pa.table({"quality": table.column("quality")[:1], "dictionary": pa.array([_dictionary(texts, dictionary_bytes)], pa.binary())})
+
+    learned = sample.where("half = 0").groupBy("quality").applyInArrow(train, "quality int, dictionary binary").collect()
+    found = {r.quality: bytes(r.dictionary) for r in learned}
+    good, bad = (found.get(label) or _dictionary([], dictionary_bytes) for label in (1, 0))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tools = _compressor(good), _compressor(bad)
+        for batch in small(batches):
+            x = _sizes([t.encode() for t in batch.column("text").to_pylist()], *tools)
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(x.tolist(), pa.list_(pa.float64()))], names=["quality", "x"])
+
+    rows = sample.where("half = 1 and text != ''").select("text", "quality").mapInArrow(measure, "quality int, x array<double>").collect()
+    rows.sort()
+    return calibrated(good, bad, np.array([r.x for r in rows]), np.array([r.quality for r in rows], dtype=float), prior)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> DataFrame:
@@ -162,7 +171,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
         tools = _compressor(m.good), _compressor(m.bad)
-        for batch in batches:
+        for batch in small(batches):
             texts = [(t or "").encode() for t in batch.column(names.index("text")).to_pylist()]
             scores = pa.array(score_texts(m, texts, tools), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*names, "score"])
