@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def light_batches(spark: SparkSession, size: str = "8MB") -> Iterator[None]:
+    """Jobs started within hand rows to Python in batches of ``size``.
+
+    Each batch is held by the executor, in buffers of up to twice its size, and by the Python worker too.
+    """
+    before = spark.conf.get(BATCH_SIZE)
+    spark.conf.set(BATCH_SIZE, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SIZE, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -27,7 +45,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     step it was working on and nothing is computed twice.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with light_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
