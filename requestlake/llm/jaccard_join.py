@@ -9,7 +9,8 @@ apart.  The join therefore works in two steps.
    least, and sets that are equal in one are put in the same region.
 2. Pivots.  A region that is too large for one task is split around a pivot: by
    the triangle inequality, linked documents lie in the same ring of distances
-   or in neighbouring ones, so each ring is joined with copies of the next.
+   or in neighbouring ones, so each ring is joined with copies of those of the next
+   that are near enough to one of its sets.
    Rings that are still too large are split around pivots of their own, and when
    that no longer helps, in blocks whose pairs are compared.
 
@@ -157,7 +158,7 @@ def coarse_links(docs: DataFrame, width: int, percent: int, buckets: int) -> Dat
     def packed(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
         key, node, a, b = _stars(np.concatenate(keys), np.concatenate(nodes))
         bucket = (key % U(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((node, bucket))  # runs of one node take little room when compressed
         cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = [(i, key[order[s:e]].tobytes(), node[order[s:e]].tobytes(), b"", b"") for i, (s, e) in enumerate(zip(cut, cut[1:])) if e > s]
         rows.append((int(node[0]) % buckets, b"", b"", a.tobytes(), b.tobytes()))
@@ -263,10 +264,16 @@ def _pieces(nodes: DataFrame, percent: int, piece: int) -> DataFrame:
             name = F.concat_ws("-", F.lit(level), "region", F.least("own", "other"), F.greatest("own", "other"))
             done.append(stuck.select(name.alias("piece"), "node", "s"))
             rest = rest.where(F.col("members") <= 0.7 * F.col("parent"))
-        pivots = rest.groupBy("region").agg(F.min_by("s", F.xxhash64("node", F.lit(level))).alias("pivot"))
-        common = F.size(F.array_intersect("s", "pivot"))
-        ring = F.floor((1 - common / (F.size("s") + F.size("pivot") - common)) / ((100 - percent) / 100 + 1e-9))
-        rings = rest.join(pivots, "region").withColumn("ring", F.explode(F.array(ring, ring - 1)))
+        # Written, so that their size is known and sets need not move to meet a few pivots.
+        pivots = stored(rest.groupBy("region").agg(F.min_by("s", F.xxhash64("node", F.lit(level))).alias("pivot")), "pivots")
+        common, width = F.size(F.array_intersect("s", "pivot")), (100 - percent) / 100 + 1e-9
+        placed = rest.join(pivots, "region").withColumn("far", 1 - common / (F.size("s") + F.size("pivot") - common))
+        placed = placed.withColumn("ring", F.floor(F.col("far") / width)).drop("pivot")
+        # A copy joins the ring below only if a set there is near enough to be linked.
+        below = placed.groupBy("region", (F.col("ring") + 1).alias("ring")).agg(F.max("far").alias("farthest"))
+        placed = placed.join(stored(below, "ring-ends"), ["region", "ring"], "left")
+        meets = F.coalesce(F.col("far") - F.col("farthest") <= width, F.lit(False))
+        rings = placed.withColumn("ring", F.explode(F.when(meets, F.array("ring", F.col("ring") - 1)).otherwise(F.array("ring"))))
         nodes = stored(
             rings.select(F.xxhash64("region", "ring").alias("region"), F.col("members").alias("parent"), "node", "s"), "rings"
         )
