@@ -2,12 +2,14 @@
 
 Jaccard distance is a metric, but documents that share nothing are all at
 distance one of each other and of any pivot, so pivots alone cannot tell them
-apart.  The join therefore works in two steps.
+apart.  The join therefore works in three steps.
 
-1. Coarse regions.  Shingle sets are cut into parts by hash, more parts than two
+1. Lone sets.  A set whose shingles are in no other set, but for too few, has no
+   links and leaves the join before any set is moved.
+2. Coarse regions.  Shingle sets are cut into parts by hash, more parts than two
    linked sets can have differences.  Linked sets are then equal in a part at
    least, and sets that are equal in one are put in the same region.
-2. Pivots.  A region that is too large for one task is split around a pivot: by
+3. Pivots.  A region that is too large for one task is split around a pivot: by
    the triangle inequality, linked documents lie in the same ring of distances
    or in neighbouring ones, so each ring is joined with copies of those of the next
    that are near enough to one of its sets.
@@ -147,7 +149,63 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], nodes[first], links[0], links[1]
 
 
-def coarse_links(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+def linkable(docs: DataFrame, sets: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """(node): sets that may be linked to another one.
+
+    A linked set has at most ``100 - percent`` % of its shingles alone.  Lone ones are
+    counted in a fixed part of all hashes, twice that share, so that no set is
+    given up that has a partner.  Of a frequent shingle a task passes on two owners only.
+    """
+    limit = U(min(2**64 - 1, int(2 * (100 - percent) / 100 * 2.0**64)))
+
+    def packed(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        key = np.concatenate(list(parts.values()))
+        node = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(p) for p in parts.values()])
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
+        new = key[1:] != key[:-1]
+        ends = np.r_[True, new][: len(key)] | np.r_[new, True][: len(key)]
+        key, node = key[ends], node[ends]
+        bucket = key % U(buckets)
+        order = np.lexsort((node, bucket))  # runs of one node take little room when compressed
+        short, node = (key[order] // U(buckets)).astype(np.uint32), node[order]
+        name, start = np.unique(bucket[order], return_index=True)
+        rows = [(int(b), short[s:e].tobytes(), node[s:e].tobytes()) for b, s, e in zip(name, start, np.r_[start[1:], len(node)])]
+        if rows:
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "nodes"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = {}, 0
+        for _, text in _texts(batches):
+            s = shingles(text, width)
+            part = s[: np.searchsorted(s, limit)].copy()
+            parts[node_of(s)] = part
+            held += len(part)
+            if held >= FLUSH_PARTS:
+                yield from packed(parts)
+                parts, held = {}, 0
+        if parts:
+            yield from packed(parts)
+
+    def alone(table: pa.Table) -> pa.Table:
+        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
+        node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
+        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        last = np.r_[start[1:], len(key)] - 1
+        owner, count = np.unique(node[start][node[start] == node[last]], return_counts=True)
+        return pa.table({"node": owner, "lone": count.astype(np.int64)})
+
+    rows = docs.select("doc_id", "text").mapInArrow(tidy(spread), "bucket long, keys binary, nodes binary")
+    lone = rows.groupBy("bucket").applyInArrow(alone, "node long, lone long").groupBy("node").agg(F.sum("lone").alias("lone"))
+    size = sets.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"))
+    few = 100 * F.coalesce("lone", F.lit(0)) <= (100 - percent) * F.col("n")
+    return size.join(lone, "node", "left").where(few).select("node")
+
+
+def coarse_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     """(a, b): links that connect all sets with an equal part.
 
     Tasks link the sets that they hold themselves and pass on one row per part
@@ -166,17 +224,15 @@ def coarse_links(docs: DataFrame, width: int, percent: int, buckets: int) -> Dat
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, held = [], [], 0
-        for _, text in _texts(batches):
-            s = shingles(text, width)
-            if not len(s):
-                continue
-            k = part_hashes(s, percent)
-            keys.append(k)
-            nodes.append(np.full(len(k), node_of(s), np.int64))
-            held += len(k)
-            if held >= FLUSH_PARTS:
-                yield packed(keys, nodes)
-                keys, nodes, held = [], [], 0
+        for batch in small(batches):
+            for node, s in zip(batch.column("node").to_pylist(), batch.column("s")):
+                k = part_hashes(s.values.to_numpy().view(U), percent)
+                keys.append(k)
+                nodes.append(np.full(len(k), node, np.int64))
+                held += len(k)
+                if held >= FLUSH_PARTS:
+                    yield packed(keys, nodes)
+                    keys, nodes, held = [], [], 0
         if held:
             yield packed(keys, nodes)
 
@@ -186,7 +242,7 @@ def coarse_links(docs: DataFrame, width: int, percent: int, buckets: int) -> Dat
         a, b = np.r_[a, joined("a", np.int64)], np.r_[b, joined("b", np.int64)]
         return pa.table({"a": a, "b": b})
 
-    rows = docs.select("doc_id", "text").mapInArrow(tidy(spread), "bucket long, keys binary, nodes binary, a binary, b binary")
+    rows = sets.select("node", "s").mapInArrow(tidy(spread), "bucket long, keys binary, nodes binary, a binary, b binary")
     return rows.groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
@@ -290,9 +346,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, piece: i
     """
     sets = stored(shingle_sets(docs, width), "sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    coarse = coarse_links(docs, width, percent, max(1, total * (100 - percent) * 2 // 100 // BUCKET_PARTS))
+    buckets = lambda shingles: max(1, (shingles or 0) * (100 - percent) * 2 // 100 // BUCKET_PARTS)
+    possible = stored(linkable(docs, sets, width, percent, buckets(total)), "linkable")
+    found = stored(_sets_of(docs, possible, width), "linkable-sets")
+    coarse = coarse_links(found, percent, buckets(found.agg(F.sum(F.size("s"))).first()[0]))
     regions = stored(components(coarse).withColumnRenamed("root", "region"), "regions")
-    nodes = stored(_sets_of(docs, regions, width).withColumn("parent", F.lit(0).cast("long")), "region-sets")
+    nodes = found.join(regions, "node").withColumn("parent", F.lit(0).cast("long"))
     links = _pieces(nodes, percent, piece).groupBy("piece").applyInArrow(_compare(percent), "a long, b long")
     joined = sets.join(components(links), "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
