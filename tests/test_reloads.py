@@ -154,6 +154,16 @@ def test_streams_go_on_after_a_stop(spark, data_root):
     assert got == {str(r.report_month): r.n for r in transform.report_monthly(spark, folder).groupBy("report_month").agg(F.sum("total_requests").alias("n")).collect()}
 
 
+def test_small_files_share_a_batch(spark):
+    files = [(i, "2024_01", dt.datetime(2024, 2, i), 2, 2, 200, 9) for i in range(1, 6)]
+    folder, out = write_tables(spark, files), tempfile.mkdtemp(prefix="stream-")
+    for table, name in (("extract_files", "files"), ("landed_requests", "records")):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(5, "file_id").write.partitionBy("file_id").parquet(f"{out}/{name}")
+    ingest = run_ingest(spark, f"{out}/files", f"{out}/records", f"{out}/work", f"{out}/ck", as_of=AS_OF, max_bytes_per_trigger=1 << 28)
+    assert [r.batch_id for r in ingest.file_counts().select("batch_id").distinct().collect()] == [0]
+    assert ingest.landed().count() == 10 and ingest.lake().count() == 2
+
+
 def test_latest_report_of_an_incident_stays(spark, sf0001):
     rows = transform.enriched(spark, sf0001)
     kept = inc.keep_latest(rows)
