@@ -171,3 +171,5 @@ def test_versions_equal_a_plain_walk_and_grow_by_pulls(spark, data_root, folder)
     assert grown.exceptAll(full.select(*grown.columns)).isEmpty() and full.select(*grown.columns).exceptAll(grown).isEmpty()
     with pytest.raises(ValueError):
         history_jobs.store_versions(spark, f"{path}/grown", typed, files, 3)
+    typed.unpersist()
+    files.unpersist()
