@@ -104,6 +104,18 @@ def test_extracts_are_parsed_once(spark):
     assert plan.count("FileScan csv") == 1 and "Join" not in plan
 
 
+def test_layouts_are_told_apart_without_python_rows(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    # Invented files in two layouts, one with a column whose name holds a line break, one without any record.
+    write(f"{root}/a.csv", '"odd\nname",unique_key,status\nx,1,Open\n')
+    write(f"{root}/b.csv", "status,unique_key\nClosed,2\n")
+    write(f"{root}/c.csv", "status,unique_key\n")
+    df = read_extract_csv(spark, root, ["unique_key", "status"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "MapInArrow" not in plan
+    assert sorted((r.unique_key, r.status) for r in df.collect()) == [("1", "Open"), ("2", "Closed")]
+
+
 RECORDS = 11
 LINES = [f'{i},"line one\nline {i}"\n' for i in range(RECORDS)]  # invented records with a line break each
 
