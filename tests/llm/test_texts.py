@@ -243,3 +243,11 @@ def test_masking_a_text_of_very_many_numbers(spark):
     n = 60_000
     frame = spark.createDataFrame([(1, "at 10.0.0.1 é " * n)], "doc_id long, text string")
     assert personal_data.mask(frame).first().text == "at [IP] é " * n
+
+
+def test_repeated_lines_are_found_by_counts_alone(spark):
+    # Invented texts: both share three lines.
+    docs = spark.createDataFrame([(1, "a\nb\nc\nd"), (2, "x\na\nb\nc")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert re.search(r"HashAggregate\(keys=\[print#\d+L\], functions=\[(partial_)?count", found._jdf.queryExecution().executedPlan().toString())
+    assert [(r.doc_id, sorted(r.lines)) for r in found.collect()] == [(2, [1, 2, 3])]
