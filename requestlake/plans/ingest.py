@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from requestlake.functions.metrics import month_key, month_start_from_key, window_bound_text
 from requestlake.operators import capping, lookups, rounds, typing
@@ -58,6 +59,15 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_io.read_lake(spark, out)
 
 
+def split_by_reasons(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with and without ``reasons``.
+
+    Each part is written on its own: one write into two partitions would first sort all records in the tasks' memory.
+    """
+    none = F.array().cast(checked.schema["reasons"].dataType)
+    return checked.where(F.size("reasons") > 0), checked.where(F.size("reasons") == 0).withColumn("reasons", none)
+
+
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records breaking a typing rule, with every rule they break.
 
@@ -67,9 +77,10 @@ def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFram
     """
     out = run_dir(spark, "quarantine")
     checked = typing.quarantine_reasons(tables.landed_requests(spark, data_dir))
-    flagged = checked.withColumn("quarantined", F.size("reasons") > 0)
-    lake_io.write_table(flagged, out, ["quarantined"])
-    back = spark.read.schema(flagged.schema).parquet(out)
+    broken, clean = split_by_reasons(checked)
+    lake_io.write_table(broken, f"{out}/quarantined=true")
+    lake_io.write_table(clean, f"{out}/quarantined=false")
+    back = spark.read.schema(T.StructType([*checked.schema.fields, T.StructField("quarantined", T.BooleanType())])).parquet(out)
     quarantined = back.where(F.col("quarantined"))
     return quarantined.select(
         "file_id", "load_month", typing.null_tokens_to_null("unique_key").alias("unique_key"), "reasons"

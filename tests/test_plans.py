@@ -3,7 +3,7 @@
 import re
 
 from requestlake.operators import dashboard
-from requestlake.plans import transform
+from requestlake.plans import ingest, transform
 
 
 def plan_text(df) -> str:
@@ -38,3 +38,11 @@ def test_view_summary_is_broadcast(spark, sf0001):
     views = spark.read.parquet(f"{sf0001}/dashboard_views.parquet")
     plan = plan_text(dashboard.evaluate_views(views, monthly, annual))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_quarantine_sorts_no_records(spark):
+    # Made-up records: one breaks a rule.
+    checked = spark.sql("select 1L as file_id, array('null_key') as reasons union all select 2L, cast(array() as array<string>)")
+    broken, clean = ingest.split_by_reasons(checked)
+    assert [r.file_id for r in broken.collect()] == [1] and [tuple(r) for r in clean.collect()] == [(2, [])]
+    assert all("Sort" not in part._jdf.queryExecution().executedPlan().toString() for part in (broken, clean))
