@@ -46,17 +46,26 @@ def metres_between(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Co
     return 2 * EARTH_RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def located(incidents: DataFrame) -> DataFrame:
-    """Incidents that can be clustered, with the grid part, cell and hour that they lie in."""
+def places(incidents: DataFrame) -> DataFrame:
+    """Incidents that can be clustered: ticket, problem, time of creation and place."""
     lon, lat = F.col("location.longitude").cast("double"), F.col("location.latitude").cast("double")
     complete = incidents.where("ticket_id is not null and problem is not null and created_date is not null and location is not null")
-    rows = complete.select("ticket_id", "problem", "created_date", lon.alias("lon"), lat.alias("lat")).where("lon is not null and lat is not null")
+    return complete.select("ticket_id", "problem", "created_date", lon.alias("lon"), lat.alias("lat")).where("lon is not null and lat is not null")
+
+
+def on_grid(rows: DataFrame) -> DataFrame:
+    """``rows``, as ``places`` gives them, with the grid part, cell and hour that they lie in."""
     flat = F.cos(F.radians("lat"))
     place = {"x": flat * F.cos(F.radians("lon")), "y": flat * F.sin(F.radians("lon")), "z": F.sin(F.radians("lat"))}
     rows = rows.select("*", *[F.floor(c * (EARTH_RADIUS / PART_METRES)).alias(a) for a, c in place.items()], wall_micros("created_date").alias("at"))
     return rows.select("*", F.floor(F.col("at") / LINK_MICROS).alias("hour"), *[F.floor(F.col(a) / PARTS).alias(f"c{a}") for a in AXES])
 
 
+def located(incidents: DataFrame) -> DataFrame:
+    """Incidents that can be clustered, on the grid."""
+    return on_grid(places(incidents))
+
+
 def _in_time(a: str, b: str) -> Column:
     """Whether some incidents of two groups, ``b`` in the same hour or the next, are at most an hour apart."""
     return (F.col(f"{a}.hour") == F.col(f"{b}.hour")) | (F.col(f"{b}.first") - F.col(f"{a}.last") <= LINK_MICROS)
@@ -97,8 +106,8 @@ def cell_links(points: DataFrame) -> DataFrame:
     return sure.unionByName(pairs.where(close & _in_time("p", "q")).select("o.a", "o.b").distinct())
 
 
-def spatial_clusters(rows: DataFrame) -> DataFrame:
-    """(ticket_id, cluster_id, cluster_size) of every ticket in ``rows``, as ``located`` gives them.
+def ticket_clusters(rows: DataFrame) -> DataFrame:
+    """(ticket_id, cluster_id) of every ticket in ``rows``, as ``located`` gives them.
 
     ``cluster_id`` is the cluster's smallest ticket.  A ticket with several rows
     joins all that lies near any of them.
@@ -114,19 +123,30 @@ def spatial_clusters(rows: DataFrame) -> DataFrame:
     shared = members.join(again, "ticket_id").select("a", F.col("node").alias("b"))
     joined = kept(components(cell_links(points.join(cells, CELL)).unionByName(shared)), "joined-cells")
     tickets = members.join(joined, "node", "left").groupBy("ticket_id").agg(F.min(F.coalesce("root", "node")).alias("cluster_id"))
-    tickets = kept(tickets, "clusters")
+    return kept(tickets, "clusters")
+
+
+def spatial_clusters(rows: DataFrame) -> DataFrame:
+    """``ticket_clusters`` with the number of tickets in each one's cluster as ``cluster_size``."""
+    tickets = ticket_clusters(rows)
     return tickets.join(tickets.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id").select("ticket_id", "cluster_id", "cluster_size")
 
 
 def cluster_summary(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """One row per cluster: its tickets, when it began and ended, and the bounds of its locations."""
-    found = rows.join(clusters.select("ticket_id", "cluster_id", "cluster_size"), "ticket_id")
-    return found.groupBy("cluster_id").agg(
-        F.first("cluster_size").alias("cluster_size"),
-        F.min("created_date").alias("first_created"),
-        F.max("created_date").alias("last_created"),
-        F.min("lon").alias("min_longitude"),
-        F.min("lat").alias("min_latitude"),
-        F.max("lon").alias("max_longitude"),
-        F.max("lat").alias("max_latitude"),
+    """One row per cluster of ``clusters`` (ticket_id, cluster_id): its tickets, when it began and ended, and the bounds of its locations.
+
+    Rows are first combined by ticket, so that counting tickets moves nothing of its own.
+    """
+    first_last = lambda c, low, high: [F.min(c).alias(low), F.max(c).alias(high)]
+    bounds = {"created_date": ("first_created", "last_created"), "lon": ("min_longitude", "max_longitude"), "lat": ("min_latitude", "max_latitude")}
+    tickets = rows.groupBy("ticket_id").agg(*[a for c, names in bounds.items() for a in first_last(c, *names)])
+    found = tickets.join(clusters.select("ticket_id", "cluster_id"), "ticket_id").groupBy("cluster_id")
+    return found.agg(
+        F.count("*").alias("cluster_size"),
+        F.min("first_created").alias("first_created"),
+        F.max("last_created").alias("last_created"),
+        F.min("min_longitude").alias("min_longitude"),
+        F.min("min_latitude").alias("min_latitude"),
+        F.max("max_longitude").alias("max_longitude"),
+        F.max("max_latitude").alias("max_latitude"),
     )

@@ -14,7 +14,8 @@ from requestlake.workspace import run_dir
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_and_read(spark, clusters.located(report_incidents(spark, data_dir)), run_dir(spark, "located"))
+    """Incidents that can be clustered, on the grid; only what the grid is computed from is written."""
+    return clusters.on_grid(write_and_read(spark, clusters.places(report_incidents(spark, data_dir)), run_dir(spark, "located")))
 
 
 def incident_spatial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def incident_spatial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_spatial_clusters_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time span and bounds of every such cluster."""
     rows = _located(spark, data_dir)
-    return clusters.cluster_summary(rows, clusters.spatial_clusters(rows))
+    return clusters.cluster_summary(rows, clusters.ticket_clusters(rows))
 
 
 def complaint_surge_days(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

@@ -88,6 +88,14 @@ def test_a_crowded_place_forms_few_pairs(spark):
     assert clusters.spatial_clusters(rows).agg(F.min("cluster_size")).first()[0] == 8000
 
 
+def test_cluster_summary_counts_tickets_itself(spark):
+    # Made-up rows: ticket 1 comes twice.
+    at = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("1", at, 1.0, 2.0), ("1", at, 0.0, 3.0), ("2", at, 1.0, 1.0)], "ticket_id string, created_date timestamp_ntz, lon double, lat double")
+    found = spark.createDataFrame([("1", "1"), ("2", "1")], "ticket_id string, cluster_id string")
+    assert [tuple(r) for r in clusters.cluster_summary(rows, found).collect()] == [("1", 2, at, at, 0.0, 1.0, 1.0, 3.0)]
+
+
 def test_clusters_without_rows(spark):
     none = spark.createDataFrame([("1", None, None, None)], "ticket_id string, problem string, created_date timestamp_ntz, location struct<longitude: double, latitude: double>")
     assert clusters.spatial_clusters(clusters.located(none)).count() == 0
