@@ -4,6 +4,7 @@ import re
 
 from requestlake.operators import dashboard
 from requestlake.plans import ingest, transform
+from requestlake.sources import lake as lake_io
 
 
 def plan_text(df) -> str:
@@ -46,3 +47,21 @@ def test_quarantine_sorts_no_records(spark):
     broken, clean = ingest.split_by_reasons(checked)
     assert [r.file_id for r in broken.collect()] == [1] and [tuple(r) for r in clean.collect()] == [(2, [])]
     assert all("Sort" not in part._jdf.queryExecution().executedPlan().toString() for part in (broken, clean))
+
+
+def test_tables_are_written_in_steps_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    key, limit = lake_io.COMPILED_METHOD
+    seen = []
+    writer = type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: (seen.append(spark.conf.get(key, None)), write(self, path)))
+    before = spark.conf.get(key, None)
+    lake_io.write_table(spark.range(3), f"{tmp_path}/a")
+    lake_io.replace_months(spark.range(3).selectExpr("id", "'2024_01' as lake_month"), f"{tmp_path}/b")
+    assert seen == [limit, limit] and spark.conf.get(key, None) == before
+    spark.conf.set(key, "4000")
+    try:
+        lake_io.write_table(spark.range(3), f"{tmp_path}/c")
+        assert seen[-1] == spark.conf.get(key) == "4000"
+    finally:
+        spark.conf.unset(key)
